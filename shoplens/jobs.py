@@ -9,10 +9,11 @@ they stored, read back.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import analytics, cleaning
+from shoplens.operators import analytics, cleaning, graph
 from shoplens.plans import modeling
 from shoplens.session import prepare
 from shoplens.sources.raw import read_raw
@@ -22,9 +23,28 @@ log = logging.getLogger("shoplens")
 
 # ---- inputs -------------------------------------------------------------
 
+_PLANS: dict = {}
+
+
 def clean_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four clean tables, computed from the raw exports (not stored)."""
+    """The four clean tables, computed from the raw exports (not stored).
+
+    The lazy plans are built once per session and export folder; building
+    them costs driver time that does not depend on the data size.
+    """
     prepare(spark)
+    key = (spark, os.path.abspath(data_dir))
+    if key not in _PLANS:
+        _PLANS[key] = _build_clean_inputs(spark, data_dir)
+    return dict(_PLANS[key])
+
+
+def forget_plans() -> None:
+    """Drop the remembered plans, e.g. after an export folder was rewritten."""
+    _PLANS.clear()
+
+
+def _build_clean_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "customers": cleaning.clean_customers(read_raw(spark, data_dir, "raw_customers")),
         "orders": cleaning.clean_orders(read_raw(spark, data_dir, "raw_orders")),
@@ -34,12 +54,20 @@ def clean_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def fact_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = clean_inputs(spark, data_dir)
-    return modeling.sales_fact(t["customers"], t["orders"], t["items"], t["products"])
+    """Sales rows joined from the clean tables."""
+    key = (spark, os.path.abspath(data_dir), "fact")
+    if key not in _PLANS:
+        t = clean_inputs(spark, data_dir)
+        _PLANS[key] = modeling.sales_fact(t["customers"], t["orders"], t["items"], t["products"])
+    return _PLANS[key]
 
 
 def docs_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.order_documents(fact_from_raw(spark, data_dir))
+    """Order documents nested from the sales rows."""
+    key = (spark, os.path.abspath(data_dir), "docs")
+    if key not in _PLANS:
+        _PLANS[key] = modeling.order_documents(fact_from_raw(spark, data_dir))
+    return _PLANS[key]
 
 
 # ---- document and fact analytics ---------------------------------------
@@ -140,3 +168,68 @@ def sales_fact(spark, data_dir):
 def order_documents_unstored(spark, data_dir):
     """Order documents built in the same plan, without storing them."""
     return docs_from_raw(spark, data_dir)
+
+
+# ---- purchase graph -----------------------------------------------------
+
+def edges_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase graph derived from the sales rows."""
+    key = (spark, os.path.abspath(data_dir), "edges")
+    if key not in _PLANS:
+        _PLANS[key] = graph.purchase_edges(fact_from_raw(spark, data_dir))
+    return _PLANS[key]
+
+
+def top_products(spark, data_dir):
+    """The ten products with the most distinct buyers."""
+    return graph.top_products(edges_from_raw(spark, data_dir), 10)
+
+
+def product_buyer_counts(spark, data_dir):
+    """Distinct buyers of every product."""
+    return graph.product_buyer_counts(edges_from_raw(spark, data_dir))
+
+
+def graph_sample(spark, data_dir):
+    """Fifty BOUGHT relationships as rows."""
+    return graph.graph_sample(edges_from_raw(spark, data_dir), 50)
+
+
+def bought_together(spark, data_dir):
+    """The ten product pairs with the most common buyers."""
+    return graph.bought_together(edges_from_raw(spark, data_dir), 10)
+
+
+def product_pair_buyers(spark, data_dir):
+    """Common buyers of every ordered product pair."""
+    return graph.product_pair_buyers(edges_from_raw(spark, data_dir))
+
+
+def similar_customers(spark, data_dir):
+    """Shared products of every ordered customer pair, most similar first."""
+    return graph.similar_customers(edges_from_raw(spark, data_dir))
+
+
+def top_similar_customers(spark, data_dir):
+    """The ten customer pairs with the most shared products."""
+    return graph.top_similar_customers(edges_from_raw(spark, data_dir), 10)
+
+
+def recommendations(spark, data_dir):
+    """The ten strongest product-to-product path-count recommendations."""
+    return graph.recommendations(edges_from_raw(spark, data_dir), 10)
+
+
+def recommendation_scores(spark, data_dir):
+    """Path-count score of every ordered product pair."""
+    return graph.recommendation_scores(edges_from_raw(spark, data_dir))
+
+
+def customer_recommendations(spark, data_dir):
+    """Per customer, the ten products reached by the most paths."""
+    return graph.customer_recommendations(edges_from_raw(spark, data_dir), 10)
+
+
+def purchase_graph_components(spark, data_dir):
+    """Connected component of every vertex of the purchase graph."""
+    return graph.connected_components(spark, edges_from_raw(spark, data_dir))

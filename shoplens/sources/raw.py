@@ -34,9 +34,9 @@ def read_raw(spark: SparkSession, data_dir: str, table: str, match_headers: bool
     With match_headers the file's column names are trimmed and lower-cased
     before they are matched to the declared names.
     """
-    df = spark.read.parquet(table_path(data_dir, table))
-    if match_headers:
-        df = normalize_headers(df)
+    if not match_headers:
+        return spark.read.schema(RAW_TABLES[table]).parquet(table_path(data_dir, table))
+    df = normalize_headers(spark.read.parquet(table_path(data_dir, table)))
     return conform(df, RAW_TABLES[table])
 
 
