@@ -8,15 +8,22 @@ they stored, read back.
 
 from __future__ import annotations
 
+import functools
 import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import analytics, cleaning, graph
-from shoplens.plans import modeling
-from shoplens.session import prepare
+from pyspark.sql import functions as F
+
+from shoplens.operators import analytics, cleaning, graph, quality
+from shoplens.plans import modeling, refresh
+from shoplens.plans.graph_store import GraphStore
+from shoplens.session import prepare, store_root
+from shoplens.sources.documents import read_documents, write_documents
+from shoplens.sources.edges import read_edges, write_edges
 from shoplens.sources.raw import read_raw
+from shoplens.sources.tables import Warehouse
 
 log = logging.getLogger("shoplens")
 
@@ -26,6 +33,17 @@ log = logging.getLogger("shoplens")
 _PLANS: dict = {}
 
 
+def job(fn):
+    """Mark a job entry point: the session gets the runtime settings first."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        prepare(spark)
+        return fn(spark, data_dir)
+
+    return run
+
+
 def clean_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four clean tables, computed from the raw exports (not stored).
 
@@ -72,76 +90,91 @@ def docs_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- document and fact analytics ---------------------------------------
 
+@job
 def revenue_by_status(spark, data_dir):
     """Revenue and number of orders per order status."""
     return analytics.revenue_by_status(docs_from_raw(spark, data_dir))
 
 
+@job
 def monthly_revenue(spark, data_dir):
     """Revenue per calendar month, oldest first."""
     return analytics.monthly_revenue(docs_from_raw(spark, data_dir))
 
 
+@job
 def monthly_revenue_by_status(spark, data_dir):
     """Revenue and orders per month and status."""
     return analytics.monthly_revenue_by_status(docs_from_raw(spark, data_dir))
 
 
+@job
 def monthly_order_value(spark, data_dir):
     """Average order value per month."""
     return analytics.monthly_order_value(docs_from_raw(spark, data_dir))
 
 
+@job
 def monthly_active_customers(spark, data_dir):
     """Distinct ordering customers per month."""
     return analytics.monthly_active_customers(docs_from_raw(spark, data_dir))
 
 
+@job
 def top_customers(spark, data_dir):
     """The five biggest spenders."""
     return analytics.top_customers(docs_from_raw(spark, data_dir), 5)
 
 
+@job
 def returning_customers(spark, data_dir):
     """Customers with more than one order."""
     return analytics.returning_customers(docs_from_raw(spark, data_dir))
 
 
+@job
 def customer_product_quantity(spark, data_dir):
     """The ten customer-product pairs with the most units."""
     return analytics.customer_product_quantity(docs_from_raw(spark, data_dir), 10)
 
 
+@job
 def customer_product_totals(spark, data_dir):
     """Units per customer-product pair."""
     return analytics.customer_product_totals(docs_from_raw(spark, data_dir))
 
 
+@job
 def repeat_purchases(spark, data_dir):
     """Products a customer bought in two or more orders."""
     return analytics.repeat_purchases(docs_from_raw(spark, data_dir))
 
 
+@job
 def customer_summary(spark, data_dir):
     """One summary row per buying customer."""
     return analytics.customer_summary(docs_from_raw(spark, data_dir))
 
 
+@job
 def revenue_by_country(spark, data_dir):
     """Revenue, orders and customers per country."""
     return analytics.revenue_by_country(docs_from_raw(spark, data_dir))
 
 
+@job
 def basket_pairs(spark, data_dir):
     """The ten most frequent product pairs within one order."""
     return analytics.basket_pairs(docs_from_raw(spark, data_dir), 10)
 
 
+@job
 def basket_pair_counts(spark, data_dir):
     """Frequency of every product pair within one order."""
     return analytics.basket_pair_counts(docs_from_raw(spark, data_dir))
 
 
+@job
 def order_total_mismatch(spark, data_dir):
     """Orders whose billed total differs from the revenue of their surviving lines."""
     t = clean_inputs(spark, data_dir)
@@ -149,26 +182,25 @@ def order_total_mismatch(spark, data_dir):
     return analytics.order_total_mismatch(modeling.order_documents(fact), t["orders"])
 
 
+@job
 def revenue_by_product(spark, data_dir):
     """Units, revenue and orders per product."""
     return analytics.revenue_by_product(fact_from_raw(spark, data_dir))
 
 
+@job
 def top_products_by_revenue(spark, data_dir):
     """The ten products with the highest revenue."""
     return analytics.top_products_by_revenue(fact_from_raw(spark, data_dir), 10)
 
 
+@job
 def sales_fact(spark, data_dir):
     """The joined sales rows, one per surviving order line; logs the joined row count."""
     fact = fact_from_raw(spark, data_dir)
     return fact
 
 
-def order_documents_unstored(spark, data_dir):
-    """Order documents built in the same plan, without storing them."""
-    return docs_from_raw(spark, data_dir)
-
 
 # ---- purchase graph -----------------------------------------------------
 
@@ -180,56 +212,237 @@ def edges_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _PLANS[key]
 
 
+@job
 def top_products(spark, data_dir):
     """The ten products with the most distinct buyers."""
     return graph.top_products(edges_from_raw(spark, data_dir), 10)
 
 
+@job
 def product_buyer_counts(spark, data_dir):
     """Distinct buyers of every product."""
     return graph.product_buyer_counts(edges_from_raw(spark, data_dir))
 
 
+@job
 def graph_sample(spark, data_dir):
     """Fifty BOUGHT relationships as rows."""
     return graph.graph_sample(edges_from_raw(spark, data_dir), 50)
 
 
+@job
 def bought_together(spark, data_dir):
     """The ten product pairs with the most common buyers."""
     return graph.bought_together(edges_from_raw(spark, data_dir), 10)
 
 
+@job
 def product_pair_buyers(spark, data_dir):
     """Common buyers of every ordered product pair."""
     return graph.product_pair_buyers(edges_from_raw(spark, data_dir))
 
 
+@job
 def similar_customers(spark, data_dir):
     """Shared products of every ordered customer pair, most similar first."""
     return graph.similar_customers(edges_from_raw(spark, data_dir))
 
 
+@job
 def top_similar_customers(spark, data_dir):
     """The ten customer pairs with the most shared products."""
     return graph.top_similar_customers(edges_from_raw(spark, data_dir), 10)
 
 
+@job
 def recommendations(spark, data_dir):
     """The ten strongest product-to-product path-count recommendations."""
     return graph.recommendations(edges_from_raw(spark, data_dir), 10)
 
 
+@job
 def recommendation_scores(spark, data_dir):
     """Path-count score of every ordered product pair."""
     return graph.recommendation_scores(edges_from_raw(spark, data_dir))
 
 
+@job
 def customer_recommendations(spark, data_dir):
     """Per customer, the ten products reached by the most paths."""
     return graph.customer_recommendations(edges_from_raw(spark, data_dir), 10)
 
 
+@job
 def purchase_graph_components(spark, data_dir):
     """Connected component of every vertex of the purchase graph."""
     return graph.connected_components(spark, edges_from_raw(spark, data_dir))
+
+
+# ---- stored datasets ----------------------------------------------------
+
+def _wh(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    prepare(spark)
+    return Warehouse(store_root(spark, data_dir, job))
+
+
+def _clean_and_store(spark, data_dir, job, raw_table, cleaner, match_headers, report):
+    wh = _wh(spark, data_dir, job)
+    wh.save(cleaner(read_raw(spark, data_dir, raw_table, match_headers=match_headers)), job)
+    stored = wh.load(spark, job)
+    for row in report(stored).collect():
+        log.info("%s audit: %s", job, row.asDict())
+    return stored
+
+
+@job
+def clean_customers(spark, data_dir):
+    """Clean and store the customer table; reports rows with no readable registration date."""
+    return _clean_and_store(
+        spark, data_dir, "clean_customers", "raw_customers", cleaning.clean_customers, False,
+        lambda df: df.agg(F.count_if(F.col("registration_date").isNull()).alias("null_registration_date")),
+    )
+
+
+@job
+def clean_orders(spark, data_dir):
+    """Clean and store the order table; reports rows with a negative total."""
+    return _clean_and_store(
+        spark, data_dir, "clean_orders", "raw_orders", cleaning.clean_orders, False,
+        lambda df: df.agg(F.count_if(F.col("total_amount") < 0).alias("negative_total_amount")),
+    )
+
+
+@job
+def clean_order_items(spark, data_dir):
+    """Clean and store the order-line table; reports the null count of every column."""
+    return _clean_and_store(
+        spark, data_dir, "clean_order_items", "raw_order_items", cleaning.clean_order_items, True,
+        lambda df: quality.null_counts(df, "clean_order_items"),
+    )
+
+
+@job
+def clean_products(spark, data_dir):
+    """Clean and store the product table; reports the null count of every column."""
+    return _clean_and_store(
+        spark, data_dir, "clean_products", "raw_products", cleaning.clean_products, True,
+        lambda df: quality.null_counts(df, "clean_products"),
+    )
+
+
+@job
+def order_documents(spark, data_dir):
+    """Build and store the order-document collection, returned as stored."""
+    wh = _wh(spark, data_dir, "order_documents")
+    write_documents(docs_from_raw(spark, data_dir), wh.path("order_documents"))
+    return read_documents(spark, wh.path("order_documents"))
+
+
+@job
+def document_lines(spark, data_dir):
+    """Store the documents, read them back and flatten them to one row per item."""
+    return modeling.document_lines(order_documents(spark, data_dir))
+
+
+@job
+def purchase_edges(spark, data_dir):
+    """Export the purchase edges as headed CSV and return the export read back."""
+    wh = _wh(spark, data_dir, "purchase_edges")
+    write_edges(edges_from_raw(spark, data_dir), wh.path("purchase_edges"))
+    return read_edges(spark, wh.path("purchase_edges"))
+
+
+def _merged_graph(spark, data_dir, job) -> GraphStore:
+    wh = _wh(spark, data_dir, job)
+    store = GraphStore(wh.path("graph"))
+    store.initialize(read_raw(spark, data_dir, "loaded_edges"))
+    write_edges(edges_from_raw(spark, data_dir), wh.path("purchase_edges"))
+    store.merge(spark, read_edges(spark, wh.path("purchase_edges")))
+    return store
+
+
+@job
+def graph_merge(spark, data_dir):
+    """Merge the exported purchase edges into a graph store seeded with the loaded edges."""
+    return _merged_graph(spark, data_dir, "graph_merge").edges(spark)
+
+
+@job
+def graph_vertices(spark, data_dir):
+    """Vertices of the merged graph store."""
+    return _merged_graph(spark, data_dir, "graph_vertices").vertices(spark)
+
+
+@job
+def full_refresh(spark, data_dir):
+    """Run the whole batch flow; one row per stored dataset with its row count."""
+    return refresh.full_refresh(spark, data_dir, store_root(spark, data_dir, "full_refresh")).row_counts
+
+
+@job
+def orphan_order_lines(spark, data_dir):
+    """Store and return the clean lines that the sales joins drop, with the reason."""
+    t = clean_inputs(spark, data_dir)
+    wh = _wh(spark, data_dir, "orphan_order_lines")
+    wh.save(quality.orphan_order_lines(t["items"], t["orders"], t["customers"], t["products"]), "orphan_order_lines")
+    return wh.load(spark, "orphan_order_lines")
+
+
+# ---- audits -------------------------------------------------------------
+
+def _raw_tables(spark, data_dir, names=("raw_customers", "raw_orders", "raw_order_items", "raw_products", "loaded_edges")):
+    return {n: read_raw(spark, data_dir, n, match_headers=n in ("raw_order_items", "raw_products")) for n in names}
+
+
+@job
+def null_profile(spark, data_dir):
+    """Null count of every column of every raw table."""
+    return quality.null_profile(_raw_tables(spark, data_dir))
+
+
+@job
+def schema_report(spark, data_dir):
+    """Types that CSV inference gives each raw table's columns."""
+    wh = _wh(spark, data_dir, "schema_report")
+    return quality.schema_report(spark, _raw_tables(spark, data_dir), wh.path("csv_text"))
+
+
+@job
+def data_quality_audit(spark, data_dir):
+    """All violation counts of the cleaning and joining steps."""
+    t = clean_inputs(spark, data_dir)
+    return quality.data_quality_audit(t["customers"], t["orders"], t["items"], t["products"], fact_from_raw(spark, data_dir))
+
+
+@job
+def unparsed_registration_dates(spark, data_dir):
+    """Registration-date texts the cleaning cannot read."""
+    return quality.unparsed_registration_dates(read_raw(spark, data_dir, "raw_customers"))
+
+
+@job
+def unparsed_order_dates(spark, data_dir):
+    """Order-time texts the cleaning cannot read."""
+    return quality.unparsed_order_dates(read_raw(spark, data_dir, "raw_orders"))
+
+
+@job
+def date_format_profile(spark, data_dir):
+    """Rows read by each accepted date format."""
+    return quality.date_format_profile(read_raw(spark, data_dir, "raw_customers"), read_raw(spark, data_dir, "raw_orders"))
+
+
+@job
+def status_values(spark, data_dir):
+    """Raw status spellings behind each cleaned status."""
+    return quality.status_values(read_raw(spark, data_dir, "raw_orders"))
+
+
+@job
+def duplicate_keys(spark, data_dir):
+    """Keys repeated in the customer, order and product exports."""
+    return quality.duplicate_keys(
+        read_raw(spark, data_dir, "raw_customers"),
+        read_raw(spark, data_dir, "raw_orders"),
+        read_raw(spark, data_dir, "raw_products", match_headers=True),
+    )

@@ -39,8 +39,15 @@ def sales_fact(customers: DataFrame, orders: DataFrame, items: DataFrame, produc
 
 def order_documents(fact: DataFrame) -> DataFrame:
     """One document per order: its time and status, its lines as an array of
-    items, the sum of their revenue and the embedded customer."""
-    docs = fact.groupBy(*ORDER_COLUMNS, *CUSTOMER_COLUMNS).agg(
+    items, the sum of their revenue and the embedded customer.
+
+    Grouping is on order_id alone (the order and customer fields are the
+    same on every row of an order), so the documents stay hash-partitioned
+    by order_id and later per-order steps need no new shuffle.
+    """
+    same_per_order = [F.any_value(c).alias(c) for c in ORDER_COLUMNS[1:] + CUSTOMER_COLUMNS]
+    docs = fact.groupBy("order_id").agg(
+        *same_per_order,
         F.sort_array(F.collect_list(F.struct(*ITEM_COLUMNS))).alias("items"),
         F.sum("revenue").alias("total_revenue"),
     )
