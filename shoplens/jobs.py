@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import analytics, cleaning, graph, quality
-from shoplens.plans import modeling, refresh
+from shoplens.streaming import jobs as streaming
+from shoplens.plans import incremental, modeling, refresh
 from shoplens.plans.graph_store import GraphStore
 from shoplens.session import prepare, store_root
 from shoplens.sources.documents import read_documents, write_documents
@@ -446,3 +447,100 @@ def duplicate_keys(spark, data_dir):
         read_raw(spark, data_dir, "raw_orders"),
         read_raw(spark, data_dir, "raw_products", match_headers=True),
     )
+
+
+# ---- streaming and incremental jobs -------------------------------------
+
+def _stream_paths(spark, data_dir, job):
+    wh = _wh(spark, data_dir, job)
+    return wh, wh.path("output"), wh.path("checkpoint")
+
+
+def _static_clean(spark, data_dir):
+    t = clean_inputs(spark, data_dir)
+    return t["customers"], t["orders"], t["products"]
+
+
+def _sales_stream(spark, data_dir):
+    customers, orders, products = _static_clean(spark, data_dir)
+    lines = streaming.read_stream(spark, data_dir, "raw_order_items", file_glob="raw_order_items*.parquet")
+    return streaming.sales_stream(lines, customers, orders, products)
+
+
+@job
+def streaming_clean_orders(spark, data_dir):
+    """Clean the order export as a stream into a table with one row per order_id."""
+    wh, out, ck = _stream_paths(spark, data_dir, "streaming_clean_orders")
+    raw = streaming.read_stream(spark, data_dir, "raw_orders", file_glob="raw_orders*.parquet")
+    streaming.clean_orders_stream(raw, out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
+@job
+def streaming_clean_customers(spark, data_dir):
+    """Clean the customer export as a stream into a table with one row per customer_id."""
+    wh, out, ck = _stream_paths(spark, data_dir, "streaming_clean_customers")
+    raw = streaming.read_stream(spark, data_dir, "raw_customers", file_glob="raw_customers*.parquet")
+    streaming.clean_customers_stream(raw, out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
+@job
+def streaming_sales_fact(spark, data_dir):
+    """Turn the order-line export, read as a stream, into appended sales rows."""
+    wh, out, ck = _stream_paths(spark, data_dir, "streaming_sales_fact")
+    streaming.sales_fact_stream(_sales_stream(spark, data_dir), out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
+@job
+def streaming_monthly_revenue(spark, data_dir):
+    """Running revenue per month over streamed order lines."""
+    wh, out, ck = _stream_paths(spark, data_dir, "streaming_monthly_revenue")
+    streaming.monthly_revenue_stream(_sales_stream(spark, data_dir), out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
+@job
+def streaming_revenue_by_status(spark, data_dir):
+    """Running revenue and orders per status over streamed order lines."""
+    wh, out, ck = _stream_paths(spark, data_dir, "streaming_revenue_by_status")
+    streaming.revenue_by_status_stream(_sales_stream(spark, data_dir), out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
+@job
+def streaming_graph_merge(spark, data_dir):
+    """Merge streamed purchase edges into a graph store seeded with the loaded edges."""
+    wh, out, ck = _stream_paths(spark, data_dir, "streaming_graph_merge")
+    store = GraphStore(wh.path("graph"))
+    store.initialize(read_raw(spark, data_dir, "loaded_edges"))
+    streaming.graph_merge_stream(_sales_stream(spark, data_dir), store, ck).awaitTermination()
+    return store.edges(spark)
+
+
+@job
+def streaming_order_documents(spark, data_dir):
+    """Keep order documents current while order lines stream in."""
+    wh, out, ck = _stream_paths(spark, data_dir, "streaming_order_documents")
+    collection = streaming.document_collection(out)
+    streaming.order_documents_stream(_sales_stream(spark, data_dir), collection, ck).awaitTermination()
+    return collection.current(spark)
+
+
+@job
+def upsert_clean_customers(spark, data_dir):
+    """Merge the customer export, as one batch, into the stored clean customer table."""
+    wh = _wh(spark, data_dir, "upsert_clean_customers")
+    table = incremental.customer_table(wh.path("clean_customers"))
+    incremental.upsert_customers(spark, table, read_raw(spark, data_dir, "raw_customers"))
+    return table.current(spark)
+
+
+@job
+def upsert_clean_orders(spark, data_dir):
+    """Merge the order export, as one batch, into the stored clean order table."""
+    wh = _wh(spark, data_dir, "upsert_clean_orders")
+    table = incremental.order_table(wh.path("clean_orders"))
+    incremental.upsert_orders(spark, table, read_raw(spark, data_dir, "raw_orders"))
+    return table.current(spark)

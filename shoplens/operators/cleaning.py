@@ -62,9 +62,9 @@ def keep_one_per_key(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
-    """Trim text, capitalise country words, lower-case email, parse the date,
-    drop keyless rows and keep one row per customer_id."""
+def normalize_customers(raw: DataFrame) -> DataFrame:
+    """Row-wise part of customer cleaning: trim text, capitalise country words,
+    lower-case email, parse the date and drop keyless rows."""
     df = trim_strings(raw).withColumns(
         {
             "country": title_words(F.col("country")),
@@ -73,18 +73,26 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         }
     )
     df = require_keys(df, "customer_id")
-    df = keep_one_per_key(df, "customer_id")
     return df.select("customer_id", "first_name", "last_name", "email", "country", "registration_date")
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
-    """Trim text, lower-case status, drop orders without a customer, keep one
-    row per order_id (null ids are one key) and parse the order time."""
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """Normalised customers, one row per customer_id."""
+    return keep_one_per_key(normalize_customers(raw), "customer_id")
+
+
+def normalize_orders(raw: DataFrame) -> DataFrame:
+    """Row-wise part of order cleaning: trim text, lower-case status, drop orders
+    without a customer and parse the order time."""
     df = trim_strings(raw).withColumn("status", lower_text(F.col("status")))
     df = require_keys(df, "customer_id")
     df = df.withColumn("order_date", parse_timestamp(to_order_time_text(F.col("order_date"))))
-    df = df.select("order_id", "customer_id", "status", "total_amount", "order_date")
-    return keep_one_per_key(df, "order_id")
+    return df.select("order_id", "customer_id", "status", "total_amount", "order_date")
+
+
+def clean_orders(raw: DataFrame) -> DataFrame:
+    """Normalised orders with a customer, one row per order_id (null ids are one key)."""
+    return keep_one_per_key(normalize_orders(raw), "order_id")
 
 
 def clean_order_items(raw: DataFrame) -> DataFrame:
