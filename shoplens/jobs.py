@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import analytics, cleaning, graph, quality
+from shoplens.operators import analytics, approximate, cleaning, graph, learned, quality
 from shoplens.streaming import jobs as streaming
 from shoplens.plans import incremental, modeling, refresh
 from shoplens.plans.graph_store import GraphStore
@@ -544,3 +544,30 @@ def upsert_clean_orders(spark, data_dir):
     table = incremental.order_table(wh.path("clean_orders"))
     incremental.upsert_orders(spark, table, read_raw(spark, data_dir, "raw_orders"))
     return table.current(spark)
+
+
+# ---- approximate and learned --------------------------------------------
+
+@job
+def approx_product_buyers(spark, data_dir):
+    """Estimated distinct buyers per product from the sales rows."""
+    return approximate.approx_product_buyers(fact_from_raw(spark, data_dir))
+
+
+@job
+def approx_monthly_active_customers(spark, data_dir):
+    """Estimated distinct customers per month from the order documents."""
+    return approximate.approx_monthly_active_customers(docs_from_raw(spark, data_dir))
+
+
+@job
+def approx_similar_customers(spark, data_dir):
+    """Customer pairs with highly similar product sets, found by MinHash banding."""
+    return approximate.approx_similar_customers(edges_from_raw(spark, data_dir))
+
+
+@job
+def learned_recommendations(spark, data_dir):
+    """Top ten unbought products per customer from implicit-feedback ALS on units bought."""
+    totals = analytics.customer_product_totals(docs_from_raw(spark, data_dir))
+    return learned.recommend(totals, 10)
