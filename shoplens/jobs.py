@@ -20,7 +20,7 @@ from shoplens.operators import analytics, approximate, cleaning, graph, learned,
 from shoplens.streaming import jobs as streaming
 from shoplens.plans import incremental, modeling, refresh
 from shoplens.plans.graph_store import GraphStore
-from shoplens.session import prepare, store_root
+from shoplens.session import checkpoint_dir, prepare, store_root
 from shoplens.sources.documents import read_documents, write_documents
 from shoplens.sources.edges import read_edges, write_edges
 from shoplens.sources.raw import read_raw
@@ -213,6 +213,14 @@ def edges_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _PLANS[key]
 
 
+def checked_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
+    """The purchase edges with their lineage cut at the checkpoint folder, and
+    whether they are few enough to hand a full copy to every task."""
+    checkpoint_dir(spark)
+    edges = edges_from_raw(spark, data_dir).checkpoint()
+    return edges, graph.fits_broadcast(edges)
+
+
 @job
 def top_products(spark, data_dir):
     """The ten products with the most distinct buyers."""
@@ -234,43 +242,51 @@ def graph_sample(spark, data_dir):
 @job
 def bought_together(spark, data_dir):
     """The ten product pairs with the most common buyers."""
-    return graph.bought_together(edges_from_raw(spark, data_dir), 10)
+    e, small = checked_edges(spark, data_dir)
+    return graph.bought_together(e, 10, small)
 
 
 @job
 def product_pair_buyers(spark, data_dir):
     """Common buyers of every ordered product pair."""
-    return graph.product_pair_buyers(edges_from_raw(spark, data_dir))
+    e, small = checked_edges(spark, data_dir)
+    return graph.product_pair_buyers(e, small)
 
 
 @job
 def similar_customers(spark, data_dir):
     """Shared products of every ordered customer pair, most similar first."""
-    return graph.similar_customers(edges_from_raw(spark, data_dir))
+    e, small = checked_edges(spark, data_dir)
+    return graph.similar_customers(e, small)
 
 
 @job
 def top_similar_customers(spark, data_dir):
     """The ten customer pairs with the most shared products."""
-    return graph.top_similar_customers(edges_from_raw(spark, data_dir), 10)
+    e, small = checked_edges(spark, data_dir)
+    return graph.top_similar_customers(e, 10, small)
 
 
 @job
 def recommendations(spark, data_dir):
     """The ten strongest product-to-product path-count recommendations."""
-    return graph.recommendations(edges_from_raw(spark, data_dir), 10)
+    e, small = checked_edges(spark, data_dir)
+    return graph.recommendations(e, 10, small)
 
 
 @job
 def recommendation_scores(spark, data_dir):
     """Path-count score of every ordered product pair."""
-    return graph.recommendation_scores(edges_from_raw(spark, data_dir))
+    e, small = checked_edges(spark, data_dir)
+    return graph.recommendation_scores(e, small)
 
 
 @job
 def customer_recommendations(spark, data_dir):
     """Per customer, the ten products reached by the most paths."""
-    return graph.customer_recommendations(edges_from_raw(spark, data_dir), 10)
+    e, small = checked_edges(spark, data_dir)
+    pairs_small = small and graph.fits_broadcast(graph.product_pair_buyers(e, small))
+    return graph.customer_recommendations(e, 10, small, pairs_small)
 
 
 @job

@@ -56,42 +56,88 @@ def graph_sample(edges: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
-def shared_neighbor_counts(edges: DataFrame, via: str, member: str, first: str, second: str, count: str) -> DataFrame:
+# Largest edge table whose copy is sent to every task for local pair counting.
+BROADCAST_EDGE_LIMIT = 20_000_000
+
+
+# Pair rows one task should form and count when pairs are counted locally.
+PAIR_ROWS_PER_TASK = 4_000_000
+
+
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_EDGE_LIMIT) -> bool:
+    """True when df has at most `limit` rows (counts no further than limit + 1)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def pair_tasks(edges: DataFrame, via: str, rows_per_task: int = PAIR_ROWS_PER_TASK) -> int:
+    """Number of tasks for forming the pairs that share a `via` neighbour.
+
+    The pairs number sum(deg(v)^2) over `via` vertices, which a small
+    aggregate of the degrees gives; the input edges alone would look small
+    enough for one task.
+    """
+    degrees = edges.groupBy(via).agg(F.count("*").alias("d"))
+    total = degrees.agg(F.sum(F.col("d") * F.col("d"))).first()[0] or 0
+    parallelism = edges.sparkSession.sparkContext.defaultParallelism
+    return max(parallelism, int(total // rows_per_task) + 1)
+
+
+def shared_neighbor_counts(edges: DataFrame, via: str, member: str, first: str, second: str, count: str,
+                           broadcast_side: bool = False, tasks: int | None = None) -> DataFrame:
     """For every ordered pair of different members, the number of shared `via` neighbours.
 
-    Pairs with no shared neighbour give no row. Each unordered pair is
-    formed as first < second and the swapped row is added at the end.
+    Pairs with no shared neighbour give no row. With broadcast_side (only
+    for an edge table whose size was checked, see fits_broadcast) every
+    task holds the whole edge list keyed by `via`, and the edges are
+    partitioned by `first` into `tasks` parts (pair_tasks by default), so
+    each pair is formed and counted where its first member lives and no
+    pair is shuffled. Otherwise both sides
+    shuffle on `via`, each unordered pair is formed once as first < second,
+    counted after a shuffle on the pair and mirrored.
     """
     a = edges.select(F.col(via).alias("_via"), F.col(member).alias(first))
     b = edges.select(F.col(via).alias("_via"), F.col(member).alias(second))
+    if broadcast_side:
+        tasks = tasks or pair_tasks(edges, via)
+        local = a.repartition(tasks, first).join(F.broadcast(b), "_via").where(F.col(first) != F.col(second))
+        return local.groupBy(first, second).agg(F.count("*").alias(count))
     pairs = a.join(b, "_via").where(F.col(first) < F.col(second))
     counts = pairs.groupBy(first, second).agg(F.count("*").alias(count))
     return mirror_pairs(counts, first, second)
 
 
-def product_pair_buyers(edges: DataFrame) -> DataFrame:
+def product_pair_buyers(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
     """Common buyers of every ordered pair of different products."""
-    return shared_neighbor_counts(edges, "customer_id", "product_id", "product1", "product2", "frequency")
+    return shared_neighbor_counts(edges, "customer_id", "product_id", "product1", "product2", "frequency", broadcast_side)
 
 
-def bought_together(edges: DataFrame, k: int = 10) -> DataFrame:
+def bought_together(edges: DataFrame, k: int = 10, broadcast_side: bool = False) -> DataFrame:
     """The k ordered product pairs with the most common buyers."""
-    return top_k(product_pair_buyers(edges), "frequency", k, "product1", "product2")
+    return top_k(product_pair_buyers(edges, broadcast_side), "frequency", k, "product1", "product2")
 
 
-def similar_customers(edges: DataFrame) -> DataFrame:
-    """Shared products of every ordered pair of different customers, most similar first."""
-    pairs = shared_neighbor_counts(edges, "product_id", "customer_id", "customer1", "customer2", "common_products")
-    return pairs.orderBy(F.col("common_products").desc())
+def customer_pair_counts(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
+    """Shared products of every ordered pair of different customers."""
+    return shared_neighbor_counts(edges, "product_id", "customer_id", "customer1", "customer2", "common_products",
+                                  broadcast_side)
 
 
-def top_similar_customers(edges: DataFrame, k: int = 10) -> DataFrame:
+def similar_customers(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
+    """Shared products of every ordered pair of different customers, most similar first.
+
+    Equal counts are ordered by the customer ids, which also spreads a
+    count shared by most pairs over all sort tasks.
+    """
+    return customer_pair_counts(edges, broadcast_side).orderBy(
+        F.col("common_products").desc(), "customer1", "customer2")
+
+
+def top_similar_customers(edges: DataFrame, k: int = 10, broadcast_side: bool = False) -> DataFrame:
     """The k ordered customer pairs with the most shared products."""
-    pairs = shared_neighbor_counts(edges, "product_id", "customer_id", "customer1", "customer2", "common_products")
-    return top_k(pairs, "common_products", k, "customer1", "customer2")
+    return top_k(customer_pair_counts(edges, broadcast_side), "common_products", k, "customer1", "customer2")
 
 
-def recommendation_scores(edges: DataFrame) -> DataFrame:
+def recommendation_scores(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
     """Number of paths c -> p1 <- other -> p2 (c != other) for every ordered pair p1 != p2.
 
     Such a path picks `other` among the common buyers of p1 and p2 and `c`
@@ -99,7 +145,7 @@ def recommendation_scores(edges: DataFrame) -> DataFrame:
     |B(p1) & B(p2)| x (|B(p1)| - 1), computed from the pair counts and the
     degrees without listing a single path.
     """
-    pairs = product_pair_buyers(edges)
+    pairs = product_pair_buyers(edges, broadcast_side)
     degree = product_buyer_counts(edges).select(F.col("product").alias("product1"), F.col("purchases").alias("_deg"))
     scored = pairs.join(degree, "product1").select(
         F.col("product1").alias("bought_product"),
@@ -109,43 +155,46 @@ def recommendation_scores(edges: DataFrame) -> DataFrame:
     return scored.where(F.col("score") > 0)
 
 
-def recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
+def recommendations(edges: DataFrame, k: int = 10, broadcast_side: bool = False) -> DataFrame:
     """The k strongest product-to-product recommendations."""
-    return top_k(recommendation_scores(edges), "score", k, "bought_product", "recommended_product")
+    return top_k(recommendation_scores(edges, broadcast_side), "score", k, "bought_product", "recommended_product")
 
 
-def customer_path_scores(edges: DataFrame) -> DataFrame:
+def customer_path_scores(edges: DataFrame, broadcast_edges: bool = False, broadcast_pairs: bool = False,
+                         tasks: int | None = None) -> DataFrame:
     """For customer c and product p2, the number of paths c -> p1 <- other -> p2
     with other != c and p1 != p2.
 
-    Summing over p1 in P(c) the common buyers of p1 and p2 counts c itself
-    as `other` whenever c also bought p2; that happens once for each of the
-    |P(c)| - 1 products p1 != p2, and is subtracted.
+    Summing, over the products p1 of c, the common buyers of p1 and p2 counts
+    c itself as `other` whenever c also bought p2, once for each of its
+    |P(c)| - 1 products p1 != p2. Those are subtracted by adding one negative
+    row per owned product into the same sum, so no join on (customer,
+    product) is needed. With broadcast_pairs (only for a pair table whose
+    size was checked) every task holds the pair counts and the edges stay
+    partitioned by customer, so sums and per-customer ranking need no
+    shuffle of the (customer, product) rows.
     """
-    pairs = product_pair_buyers(edges)
-    reach = (
-        edges.select("customer_id", F.col("product_id").alias("product1"))
-        .join(pairs, "product1")
-        .groupBy("customer_id", F.col("product2").alias("product_id"))
-        .agg(F.sum("frequency").alias("_paths"))
+    pairs = product_pair_buyers(edges, broadcast_edges).select(
+        F.col("product1").alias("product_id"), F.col("product2").alias("_p2"), F.col("frequency").alias("_n")
     )
-    degree = edges.groupBy("customer_id").agg(F.count("*").alias("_deg"))
-    owned = edges.select("customer_id", "product_id", F.lit(1).alias("_owned"))
-    scored = (
-        reach.join(owned, ["customer_id", "product_id"], "left")
-        .join(degree, "customer_id")
-        .select(
-            "customer_id",
-            "product_id",
-            (F.col("_paths") - F.coalesce(F.col("_owned"), F.lit(0)) * (F.col("_deg") - 1)).alias("score"),
-        )
+    by_customer = edges.select("customer_id", "product_id")
+    if broadcast_pairs:
+        by_customer = by_customer.repartition(tasks or pair_tasks(edges, "product_id"), "customer_id")
+        pairs = F.broadcast(pairs)
+    reach = by_customer.join(pairs, "product_id").select("customer_id", F.col("_p2").alias("product_id"), "_n")
+    degree = by_customer.groupBy("customer_id").agg(F.count("*").alias("_deg"))
+    correction = by_customer.join(degree, "customer_id").select(
+        "customer_id", "product_id", (F.lit(1) - F.col("_deg")).alias("_n")
     )
+    scored = reach.unionByName(correction).groupBy("customer_id", "product_id").agg(F.sum("_n").alias("score"))
     return scored.where(F.col("score") > 0)
 
 
-def customer_recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
+def customer_recommendations(edges: DataFrame, k: int = 10, broadcast_edges: bool = False,
+                             broadcast_pairs: bool = False) -> DataFrame:
     """Per customer, the k products reached by the most paths."""
-    return top_k_per_group(customer_path_scores(edges), "customer_id", "score", k, "product_id")
+    scores = customer_path_scores(edges, broadcast_edges, broadcast_pairs)
+    return top_k_per_group(scores, "customer_id", "score", k, "product_id")
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 1000) -> DataFrame:
