@@ -44,6 +44,7 @@ def test_upserts_in_batches_match_one_clean(spark, small_dir, scratch):
 
 
 def test_customer_upsert_replaces_known_ids(spark, scratch):
+    # Names and addresses are made up for the test.
     schema = "customer_id bigint, first_name string, last_name string, email string, country string, registration_date string"
     table = incremental.customer_table(scratch + "/customers")
     incremental.upsert_customers(spark, table, spark.createDataFrame(
