@@ -116,3 +116,18 @@ def test_components_match_union_find(spark, small_dir):
         smallest[root] = min(smallest.get(root, cst), cst)
     expected = {v: smallest[find(v)] for v in parent}
     assert got == expected
+
+
+def test_refresh_retried_with_same_version_gives_same_collection(spark, small_dir, scratch):
+    c = cleaning.clean_customers(read_raw(spark, small_dir, "raw_customers"))
+    o = cleaning.clean_orders(read_raw(spark, small_dir, "raw_orders"))
+    i = cleaning.clean_order_items(read_raw(spark, small_dir, "raw_order_items", match_headers=True))
+    p = cleaning.clean_products(read_raw(spark, small_dir, "raw_products", match_headers=True))
+    fresh = modeling.order_documents(modeling.sales_fact(c, o, i, p))
+    earlier = modeling.order_documents(modeling.sales_fact(c, o, i.where(F.col("quantity") > 1), p))
+    collection = KeyedTable(scratch + "/docs2", "order_id", fresh.schema)
+    for _ in range(2):
+        collection.write_version(spark, 0, upserts=earlier)
+        incremental.refresh_documents(spark, collection, fresh, version=1)
+        got = collection.current(spark).withColumn("items", F.sort_array("items"))
+        assert_same_rows(rows_of_spark(got), rows_of_spark(fresh.withColumn("items", F.sort_array("items"))))
