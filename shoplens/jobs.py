@@ -530,7 +530,7 @@ def streaming_graph_merge(spark, data_dir):
     """Merge streamed purchase edges into a graph store seeded with the loaded edges."""
     wh, out, ck = _stream_paths(spark, data_dir, "streaming_graph_merge")
     store = GraphStore(wh.path("graph"))
-    store.initialize(read_raw(spark, data_dir, "loaded_edges"))
+    store.initialize_if_absent(spark, read_raw(spark, data_dir, "loaded_edges"))
     streaming.graph_merge_stream(_sales_stream(spark, data_dir), store, ck).awaitTermination()
     return store.edges(spark)
 

@@ -30,6 +30,17 @@ class GraphStore:
         clean.write.mode("overwrite").parquet(self.edges_path)
         vertices(clean).write.mode("overwrite").parquet(self.vertices_path)
 
+    def exists(self, spark: SparkSession) -> bool:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.edges_path)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
+    def initialize_if_absent(self, spark: SparkSession, edges: DataFrame) -> None:
+        """Seed the store on first use only, so a resumed stream keeps what it merged."""
+        if not self.exists(spark):
+            self.initialize(edges)
+
     def edges(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(EDGES).parquet(self.edges_path)
 

@@ -131,3 +131,12 @@ def test_refresh_retried_with_same_version_gives_same_collection(spark, small_di
         incremental.refresh_documents(spark, collection, fresh, version=1)
         got = collection.current(spark).withColumn("items", F.sort_array("items"))
         assert_same_rows(rows_of_spark(got), rows_of_spark(fresh.withColumn("items", F.sort_array("items"))))
+
+
+def test_streaming_graph_merge_job_rerun_keeps_merged_edges(spark, small_dir):
+    from shoplens import jobs
+
+    first = rows_of_spark(jobs.streaming_graph_merge(spark, small_dir))
+    second = rows_of_spark(jobs.streaming_graph_merge(spark, small_dir))
+    assert_same_rows(second, first)
+    assert_same_rows(first, rows_of_spark(jobs.graph_merge(spark, small_dir)))
