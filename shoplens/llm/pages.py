@@ -10,6 +10,7 @@ heads and hidden elements are not seen.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -34,8 +35,9 @@ ENDS = {
     "thead": ("caption", "table"),
 }
 ENDS = {tag: tuple(frozenset(part.split()) for part in parts) for tag, parts in ENDS.items()}
-# An end tag or an implied end doesn't reach beyond these, nor does a paragraph end beyond them.
-SCOPES = frozenset("table td th caption html".split())
+# What stands in a table cell isn't ended from outside of it, and the parts of a table not from outside the table.
+SCOPES = frozenset("table td th caption".split())
+TABLE = frozenset("table thead tbody tfoot tr td th caption body html".split())
 
 SPACE = re.compile(r"[ \t\n\r\f]+")
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -106,6 +108,7 @@ class Page(HTMLParser):
         self.stack = [Element("", True, Box())]
         self.boxes = [self.stack[0].box]
         self.hidden: set[str] = set()
+        self.opened: Counter[str] = Counter()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Sections such as <![if ...]> are comments to a browser."""
@@ -113,10 +116,12 @@ class Page(HTMLParser):
 
     def closes(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """End the innermost open element among tags, unless one of within is nearer."""
+        if not any(self.opened[tag] for tag in tags):
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag in tags:
                 while len(self.stack) > i:
-                    self.close()
+                    self.end_element()
                 return
             if self.stack[i].tag in within:
                 return
@@ -136,10 +141,14 @@ class Page(HTMLParser):
             return
         element = Element(tag, seen)
         self.stack.append(element)
+        self.opened[tag] += 1
         if not seen:
             return
         if tag in BLOCKS:
             self.boxes[-1].end_line(tag in SPACED)
+        if tag == "tr":
+            table = next((e for e in reversed(self.stack) if e.tag == "table"), element)
+            table.rows.append([])
         if tag == "ol":
             start = given.get("start") or "1"
             element.number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
@@ -149,9 +158,10 @@ class Page(HTMLParser):
             element.box = Box()
             self.boxes.append(element.box)
 
-    def close(self) -> None:
+    def end_element(self) -> None:
         """End the innermost element and hand its lines on."""
         element = self.stack.pop()
+        self.opened[element.tag] -= 1
         if not element.seen or element.tag not in BLOCKS:
             return
         self.boxes[-1].end_line(element.tag in SPACED and element.box is None)
@@ -179,10 +189,8 @@ class Page(HTMLParser):
                 table.rows[-1].append((lines, element.span))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "tr":
-            self.closes(frozenset(["tr"]), frozenset(["table"]))
-        elif tag not in VOID:
-            self.closes(frozenset([tag]), SCOPES - {tag})
+        if tag not in VOID:
+            self.closes(frozenset([tag]), frozenset(["table"]) - {tag} if tag in TABLE else SCOPES)
 
     def handle_data(self, data: str) -> None:
         top = self.stack[-1]
@@ -190,7 +198,7 @@ class Page(HTMLParser):
             for names, rule in RULE.findall(data):
                 if HIDING.search(rule):
                     self.hidden.update(n.strip() for n in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", n))
-        elif top.seen and any(e.tag == "pre" for e in self.stack[-4:]):
+        elif top.seen and self.opened["pre"]:
             for i, line in enumerate(data.split("\n")):
                 if i:
                     self.boxes[-1].end_line()
@@ -203,9 +211,9 @@ def page_text(html: str | None) -> str:
     """The visible text of a page; empty for one without any."""
     page = Page()
     page.feed(html or "")
-    HTMLParser.close(page)
+    page.close()
     while len(page.stack) > 1:
-        page.close()
+        page.end_element()
     page.boxes[0].end_line()
     return "\n".join(page.boxes[0].lines)
 

@@ -64,10 +64,6 @@ def shared(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.
     return columns, several, ends
 
 
-def _batch(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(c) for c in columns], names)
-
-
 NAMES = ["minimiser", "doc_id", "start", "n"]
 
 
@@ -110,7 +106,7 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
 
 
 def earlier_windows(texts: DataFrame) -> DataFrame:
-    """(doc_id, first, end): word ranges covered by windows that a smaller doc_id has too.
+    """(doc_id, first): the first word of each window that a smaller doc_id has too.
 
     texts has (doc_id, text, stretches). Within a minimiser the stretches come
     by doc_id, so the first document with a window is the smallest one. A
