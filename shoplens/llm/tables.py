@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.session import checkpoint_dir
 
 
+# Text that a Python worker gets at once; what it makes of it takes several times as much memory.
+BATCH_BYTES = "8m"
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """One Parquet table of the corpus folder."""
+    """One Parquet table of the corpus folder; jobs that read it hand texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 

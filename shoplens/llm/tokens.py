@@ -71,7 +71,7 @@ class Encoder:
     """
 
     MARKS = ",.;:!?"
-    KEPT = 1_000_000
+    KEPT = 400_000
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
