@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import functools
 import logging
-import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pyspark.sql import functions as F
 
@@ -31,9 +30,6 @@ log = logging.getLogger("shoplens")
 
 # ---- inputs -------------------------------------------------------------
 
-_PLANS: dict = {}
-
-
 def job(fn):
     """Mark a job entry point: the session gets the runtime settings first."""
 
@@ -46,24 +42,8 @@ def job(fn):
 
 
 def clean_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four clean tables, computed from the raw exports (not stored).
-
-    The lazy plans are built once per session and export folder; building
-    them costs driver time that does not depend on the data size.
-    """
+    """The four clean tables, computed from the raw exports (not stored)."""
     prepare(spark)
-    key = (spark, os.path.abspath(data_dir))
-    if key not in _PLANS:
-        _PLANS[key] = _build_clean_inputs(spark, data_dir)
-    return dict(_PLANS[key])
-
-
-def forget_plans() -> None:
-    """Drop the remembered plans, e.g. after an export folder was rewritten."""
-    _PLANS.clear()
-
-
-def _build_clean_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {
         "customers": cleaning.clean_customers(read_raw(spark, data_dir, "raw_customers")),
         "orders": cleaning.clean_orders(read_raw(spark, data_dir, "raw_orders")),
@@ -74,19 +54,13 @@ def _build_clean_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFra
 
 def fact_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows joined from the clean tables."""
-    key = (spark, os.path.abspath(data_dir), "fact")
-    if key not in _PLANS:
-        t = clean_inputs(spark, data_dir)
-        _PLANS[key] = modeling.sales_fact(t["customers"], t["orders"], t["items"], t["products"])
-    return _PLANS[key]
+    t = clean_inputs(spark, data_dir)
+    return modeling.sales_fact(t["customers"], t["orders"], t["items"], t["products"])
 
 
 def docs_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order documents nested from the sales rows."""
-    key = (spark, os.path.abspath(data_dir), "docs")
-    if key not in _PLANS:
-        _PLANS[key] = modeling.order_documents(fact_from_raw(spark, data_dir))
-    return _PLANS[key]
+    return modeling.order_documents(fact_from_raw(spark, data_dir))
 
 
 # ---- document and fact analytics ---------------------------------------
@@ -197,9 +171,11 @@ def top_products_by_revenue(spark, data_dir):
 
 @job
 def sales_fact(spark, data_dir):
-    """The joined sales rows, one per surviving order line; logs the joined row count."""
-    fact = fact_from_raw(spark, data_dir)
-    return fact
+    """Store the joined sales rows, one per surviving order line; logs their number, counted as they are written."""
+    wh, joined = _wh(spark, data_dir, "sales_fact"), Observation("sales_fact")
+    wh.save(fact_from_raw(spark, data_dir).observe(joined, F.count("*").alias("rows")), "sales_fact")
+    log.info("sales_fact: %d joined rows", joined.get["rows"])
+    return wh.load(spark, "sales_fact")
 
 
 
@@ -207,10 +183,7 @@ def sales_fact(spark, data_dir):
 
 def edges_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase graph derived from the sales rows."""
-    key = (spark, os.path.abspath(data_dir), "edges")
-    if key not in _PLANS:
-        _PLANS[key] = graph.purchase_edges(fact_from_raw(spark, data_dir))
-    return _PLANS[key]
+    return graph.purchase_edges(fact_from_raw(spark, data_dir))
 
 
 def checked_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
@@ -292,7 +265,7 @@ def customer_recommendations(spark, data_dir):
 @job
 def purchase_graph_components(spark, data_dir):
     """Connected component of every vertex of the purchase graph."""
-    return graph.connected_components(spark, edges_from_raw(spark, data_dir))
+    return graph.purchase_components(edges_from_raw(spark, data_dir))
 
 
 # ---- stored datasets ----------------------------------------------------
@@ -479,7 +452,7 @@ def _static_clean(spark, data_dir):
 
 def _sales_stream(spark, data_dir):
     customers, orders, products = _static_clean(spark, data_dir)
-    lines = streaming.read_stream(spark, data_dir, "raw_order_items", file_glob="raw_order_items*.parquet")
+    lines = streaming.export_stream(spark, data_dir, "raw_order_items", match_headers=True)
     return streaming.sales_stream(lines, customers, orders, products)
 
 
@@ -487,7 +460,7 @@ def _sales_stream(spark, data_dir):
 def streaming_clean_orders(spark, data_dir):
     """Clean the order export as a stream into a table with one row per order_id."""
     wh, out, ck = _stream_paths(spark, data_dir, "streaming_clean_orders")
-    raw = streaming.read_stream(spark, data_dir, "raw_orders", file_glob="raw_orders*.parquet")
+    raw = streaming.export_stream(spark, data_dir, "raw_orders")
     streaming.clean_orders_stream(raw, out, ck).awaitTermination()
     return spark.read.parquet(out)
 
@@ -496,7 +469,7 @@ def streaming_clean_orders(spark, data_dir):
 def streaming_clean_customers(spark, data_dir):
     """Clean the customer export as a stream into a table with one row per customer_id."""
     wh, out, ck = _stream_paths(spark, data_dir, "streaming_clean_customers")
-    raw = streaming.read_stream(spark, data_dir, "raw_customers", file_glob="raw_customers*.parquet")
+    raw = streaming.export_stream(spark, data_dir, "raw_customers")
     streaming.clean_customers_stream(raw, out, ck).awaitTermination()
     return spark.read.parquet(out)
 

@@ -14,11 +14,11 @@ shuffle on the pair key, which spreads a hub's pairs over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.components import connected_components
 from shoplens.operators.ranking import mirror_pairs, top_k, top_k_per_group
-from shoplens.session import checkpoint_dir
 
 RELATIONSHIP = "BOUGHT"
 
@@ -197,40 +197,13 @@ def customer_recommendations(edges: DataFrame, k: int = 10, broadcast_edges: boo
     return top_k_per_group(scores, "customer_id", "score", k, "product_id")
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 1000) -> DataFrame:
-    """Label every vertex with the smallest customer_id of its component, direction ignored.
+def purchase_components(edges: DataFrame) -> DataFrame:
+    """Label every vertex with the smallest customer_id of its component, direction ignored."""
+    def vertex(kind: int, column: str) -> Column:
+        # Customers come before products, so a component's smallest vertex is a customer.
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
 
-    Minimum-label propagation across the bipartite graph: each round moves
-    labels from customers to products and back, taking minima with
-    map-side combining. It stops when a round changes no label. The lineage
-    is cut on the session's checkpoint folder every few rounds.
-    """
-    checkpoint_dir(spark)
-    e = edges.select("customer_id", "product_id").cache()
-    labels = e.select("customer_id").distinct().withColumn("component", F.col("customer_id")).cache()
-    rounds = 0
-    while True:
-        rounds += 1
-        product_label = e.join(labels, "customer_id").groupBy("product_id").agg(F.min("component").alias("component"))
-        new_labels = (
-            e.join(product_label, "product_id")
-            .groupBy("customer_id")
-            .agg(F.min("component").alias("component"))
-        )
-        if rounds % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.cache()
-        changed = (
-            new_labels.alias("n").join(labels.alias("o"), "customer_id")
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1).count()
-        )
-        labels.unpersist()
-        labels = new_labels
-        if changed == 0 or rounds >= max_rounds:
-            break
-    product_label = e.join(labels, "customer_id").groupBy("product_id").agg(F.min("component").alias("component"))
-    return labels.select(F.lit("Customer").alias("label"), F.col("customer_id").alias("id"), "component").unionByName(
-        product_label.select(F.lit("Product").alias("label"), F.col("product_id").alias("id"), "component")
-    )
+    found = connected_components(
+        edges.select(vertex(0, "customer_id").alias("a"), vertex(1, "product_id").alias("b")), "a", "b")
+    label = F.when(F.col("vertex.kind") == 0, "Customer").otherwise("Product")
+    return found.select(label.alias("label"), F.col("vertex.id").alias("id"), F.col("component.id").alias("component"))

@@ -134,10 +134,10 @@ def date_format_profile(raw_customers: DataFrame, raw_orders: DataFrame) -> Data
 
 
 def status_values(raw_orders: DataFrame) -> DataFrame:
-    """Cleaned status with the number of raw spellings and raw rows behind it."""
+    """Cleaned status with the number of raw spellings and raw rows behind it; a null is no spelling."""
     spellings = raw_orders.groupBy(F.col("status").alias("raw")).agg(F.count("*").alias("n"))
-    cleaned = spellings.select(F.lower(trim_spaces(F.col("raw"))).alias("status"), "n")
-    return cleaned.groupBy("status").agg(F.count("*").alias("raw_spellings"), F.sum("n").alias("row_count"))
+    cleaned = spellings.select(F.lower(trim_spaces(F.col("raw"))).alias("status"), "raw", "n")
+    return cleaned.groupBy("status").agg(F.count("raw").alias("raw_spellings"), F.sum("n").alias("row_count"))
 
 
 def duplicate_keys_of(df: DataFrame, key: str, table_name: str) -> DataFrame:

@@ -31,8 +31,9 @@ class GraphStore:
         vertices(clean).write.mode("overwrite").parquet(self.vertices_path)
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether a graph was stored to its end: the vertices come last, and Spark marks them when they are complete."""
         jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.edges_path)
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.vertices_path}/_SUCCESS")
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(path)
 

@@ -10,7 +10,6 @@ library makes.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -66,7 +65,20 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The full path of a file or folder with its file system, wherever this process stands."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(found).isDirectory()
+
+
 def store_root(spark: SparkSession, data_dir: str, job: str) -> str:
     """Folder under the warehouse where one job stores its tables for one input folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified_path(spark, data_dir).encode()).hexdigest()[:12]
     return f"{warehouse_dir(spark).rstrip('/')}/shoplens/{tag}/{job}"

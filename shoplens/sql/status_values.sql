@@ -1,3 +1,3 @@
-SELECT lower(trim(status, ' ')) AS status, count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS raw_spellings,
+SELECT lower(trim(status, ' ')) AS status, count(DISTINCT status) AS raw_spellings,
        count(*) AS row_count
 FROM raw_orders GROUP BY 1

@@ -19,7 +19,9 @@ from shoplens.operators import cleaning
 from shoplens.plans import modeling
 from shoplens.plans.graph_store import GraphStore
 from shoplens.schemas import ORDER_DOCUMENT, RAW_TABLES
+from shoplens.session import is_folder
 from shoplens.sources.keyed import KeyedTable
+from shoplens.sources.raw import conform, normalize_headers, table_path
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
@@ -33,6 +35,23 @@ def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
     return reader.parquet(folder)
 
 
+def export_stream(spark: SparkSession, data_dir: str, table: str, match_headers: bool = False) -> DataFrame:
+    """One table of an export folder as a stream of its files.
+
+    A table may be one file or a folder of part files. With match_headers the
+    files' column names are trimmed and lower-cased before they are matched to
+    the declared ones, as the batch reader does.
+    """
+    path = table_path(data_dir, table)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema if match_headers else RAW_TABLES[table])
+    if not is_folder(spark, path):
+        # The file source watches folders only.
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    found = reader.parquet(path)
+    return conform(normalize_headers(found), RAW_TABLES[table]) if match_headers else found
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -96,7 +96,7 @@ def test_components_match_union_find(spark, small_dir):
     from shoplens import jobs
 
     edges = jobs.edges_from_raw(spark, small_dir)
-    got = {(r.label, r.id): r.component for r in graph.connected_components(spark, edges).collect()}
+    got = {(r.label, r.id): r.component for r in graph.purchase_components(edges).collect()}
     parent = {}
 
     def find(x):
