@@ -3,8 +3,7 @@
 All order times are wall-clock times read in UTC, so the session time zone
 must be UTC. Adaptive execution decides at run time, from measured shuffle
 sizes, whether a join side is small enough to broadcast and whether a hot
-key's partition must be split; that is the only broadcast decision the
-library makes.
+key's partition must be split.
 """
 
 from __future__ import annotations
