@@ -18,9 +18,12 @@ above them.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shoplens.llm.tables import read_table, shared_path, stored
 
@@ -60,17 +64,54 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return (padded[starts[:, None] + PLACES[groups]] * PRESENT[groups]).view("<u4").ravel()[:n]
 
 
+class Pieces(dict):
+    """The ids of pieces of text, each encoded when it is first asked for.
+
+    A piece stands for itself after a space, or, if it has one in front, at the
+    start of a text. Letters with marks behind them are what pre-tokenizing
+    leaves of most pieces, so these go straight to the vocabulary's merges.
+    Pieces that white space ends have no ids of their own (KeyError).
+    """
+
+    LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+    SIMPLE = re.compile(f"([{LETTERS}]+)([]!#$%&()*+,./:;=?@_-]{0,3})")
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.merges = tokenizer, tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.space = as_bytes(" ")[0][0]
+        self.byte_letters = {c: as_bytes(chr(c))[0][0] for c in range(0xC0, 0x250)}
+        self.marks = {"": b""}
+
+    def merged(self, text: str) -> bytes:
+        return array("I", [t.id for t in self.merges.tokenize(text)]).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if simple := self.SIMPLE.fullmatch(piece):
+            word, marks = simple.groups()
+            if marks not in self.marks:
+                self.marks[marks] = self.merged(marks)
+            ids = self.merged(self.space + (word if word.isascii() else word.translate(self.byte_letters))) + self.marks[marks]
+        elif piece != " " and (not piece or piece[-1].isspace()):
+            raise KeyError(piece)
+        else:
+            text = piece[1:] if piece[:1] == " " else f" {piece}"
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Token ids of whole texts, by the tokenizers library.
 
     A byte-level BPE vocabulary never joins a word with the space after it. So
     a text may be cut before each single space, and the ids of its pieces, put
     together, are those of the text. Most pieces come again and again; their
-    ids are kept. Where the cut isn't safe (several white-space characters in a
-    row, or another kind of vocabulary) the text is encoded in one go.
+    ids are kept. Where the cut isn't safe (white space before a space or at the
+    end, or another kind of vocabulary) the text is encoded in one go.
     """
 
-    MARKS = ",.;:!?"
     KEPT = 400_000
 
     def __init__(self, path: str) -> None:
@@ -78,37 +119,20 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         made = json.loads(self.tokenizer.to_str())
         cut = made["pre_tokenizer"] or {}
-        self.by_piece = (cut.get("type"), cut.get("add_prefix_space"), made["normalizer"]) == ("ByteLevel", False, None)
-        self.known: dict[str, bytes | None] = {}
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def learn(self, pieces: set[str]) -> None:
-        """Keep the ids of pieces; a piece stands for itself after a space, or at the start of a text if it has one."""
-        words = {p: p[:-1] for p in pieces if p[-1:] in self.MARKS and p[:-1].isalpha()}
-        new = list((pieces - words.keys() | set(words.values())) - self.known.keys())
-        self.known.update(zip(new, self.whole([p[1:] if p[:1] == " " else f" {p}" for p in new])))
-        self.known.update((p, None) for p in new if p[-1:].isspace() and p != " " or not p)
-        marks = dict(zip(self.MARKS, self.whole(list(self.MARKS)))) if words else {}
-        self.known.update((p, self.known[w] + marks[p[-1]]) for p, w in words.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_piece:
-            return self.whole(texts)
+        self.by_piece = (
+            (cut.get("type"), cut.get("add_prefix_space"), cut.get("use_regex"), made["normalizer"])
+            == ("ByteLevel", False, True, None) and all("<" in t["content"] for t in made["added_tokens"]))
+        self.known = Pieces(self.tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.KEPT:
             self.known.clear()
-        pieces = [f"\0{t}".split(" ") for t in texts]
-        for p in pieces:
-            p[0] = " " + p[0][1:]
-        self.learn(set().union(*pieces) - self.known.keys())
-        ids = []
-        for text, p in zip(texts, pieces):
-            parts = [self.known[x] for x in p]
-            ids.append(self.whole([text])[0] if None in parts else b"".join(parts))
-        return ids
+        if self.by_piece:
+            first, *others = text.split(" ")
+            with contextlib.suppress(KeyError):
+                return self.known[f" {first}"] + b"".join([self.known[piece] for piece in others])
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @functools.cache
@@ -126,7 +150,7 @@ def token_ids(documents: DataFrame, vocabulary: str) -> DataFrame:
         encode = encoder(vocabulary).encode
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            ids = [np.frombuffer(b + end, "<u4").astype(width).tobytes() for b in encode(texts)]
+            ids = [np.frombuffer(b + end, "<u4").astype(width).tobytes() for b in map(encode, texts)]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
