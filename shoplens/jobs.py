@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import analytics, approximate, cleaning, graph, learned, quality
+from shoplens.operators import analytics, approximate, arrivals, cleaning, graph, learned, quality
 from shoplens.streaming import jobs as streaming
 from shoplens.plans import incremental, modeling, refresh
 from shoplens.plans.graph_store import GraphStore
 from shoplens.session import checkpoint_dir, prepare, store_root
 from shoplens.sources.documents import read_documents, write_documents
 from shoplens.sources.edges import read_edges, write_edges
-from shoplens.sources.raw import read_raw
+from shoplens.sources.raw import read_raw, table_path
 from shoplens.sources.tables import Warehouse
 
 log = logging.getLogger("shoplens")
@@ -157,6 +157,19 @@ def order_total_mismatch(spark, data_dir):
     return analytics.order_total_mismatch(modeling.order_documents(fact), t["orders"])
 
 
+@job
+def customer_lifetime_cohorts(spark, data_dir):
+    """Revenue and retention by month of the first order and months since then."""
+    return analytics.customer_lifetime_cohorts(docs_from_raw(spark, data_dir))
+
+
+@job
+def late_order_arrivals(spark, data_dir):
+    """Orders that arrive after later-dated ones, by hours of delay."""
+    orders = cleaning.clean_orders(read_raw(spark, data_dir, "raw_orders"))
+    return arrivals.late_order_arrivals(orders, spark.read.parquet(table_path(data_dir, "order_arrivals")))
+
+
 @job
 def revenue_by_product(spark, data_dir):
     """Units, revenue and orders per product."""
@@ -226,6 +239,13 @@ def product_pair_buyers(spark, data_dir):
     return graph.product_pair_buyers(e, small)
 
 
+@job
+def product_affinity_lift(spark, data_dir):
+    """Lift of every ordered product pair over the purchase graph."""
+    e, small = checked_edges(spark, data_dir)
+    return graph.product_affinity_lift(e, small)
+
+
 @job
 def similar_customers(spark, data_dir):
     """Shared products of every ordered customer pair, most similar first."""
@@ -328,6 +348,15 @@ def order_documents(spark, data_dir):
     return read_documents(spark, wh.path("order_documents"))
 
 
+@job
+def customer_documents(spark, data_dir):
+    """Store one document per clean customer with their orders, returned as stored."""
+    wh, t = _wh(spark, data_dir, "customer_documents"), clean_inputs(spark, data_dir)
+    fact = modeling.sales_fact(t["customers"], t["orders"], t["items"], t["products"])
+    wh.save(modeling.customer_documents(t["customers"], modeling.order_documents(fact)), "customer_documents")
+    return wh.load(spark, "customer_documents")
+
+
 @job
 def document_lines(spark, data_dir):
     """Store the documents, read them back and flatten them to one row per item."""

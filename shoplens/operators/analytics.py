@@ -7,7 +7,7 @@ optimiser drops the unused aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import year_month
@@ -195,3 +195,21 @@ def top_products_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     """The k products with the highest revenue over all sales rows."""
     per_product = fact.groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
     return top_k(per_product, "revenue", k, "product_id")
+
+
+def customer_lifetime_cohorts(docs: DataFrame) -> DataFrame:
+    """Customers, revenue and retention by month of the first order and months since then.
+
+    Undated documents count under their customer's cohort with null
+    months_since; customers without any dated document form the null cohort.
+    """
+    month = F.trunc("order_date", "month")
+    monthly = docs.groupBy(_customer_id(), month.alias("month")).agg(F.sum("total_revenue").alias("revenue"))
+    cohort = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    counts = cohort.groupBy("cohort", "month").agg(F.count("*").alias("customers"), F.sum("revenue").alias("revenue"))
+    # Every customer of a cohort has a document in the cohort's own month.
+    size = F.max(F.when(F.col("month").eqNullSafe(F.col("cohort")), F.col("customers"))).over(Window.partitionBy("cohort"))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return counts.select(
+        F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"), since.alias("months_since"),
+        "customers", F.col("revenue").cast("decimal(38,2)").alias("revenue"), (F.col("customers") / size).alias("retention"))

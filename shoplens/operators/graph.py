@@ -7,9 +7,9 @@ by (label, id).
 Pair counts over a shared neighbour are a self-join of the edges on that
 neighbour, filtered to first < second, counted, and mirrored: every count
 is symmetric, so each unordered pair is produced and shuffled once. A hub
-vertex makes its join partition large; adaptive execution splits such a
-partition across tasks, and the counts combine on the map side before the
-shuffle on the pair key, which spreads a hub's pairs over all tasks.
+vertex would put the square of its degree into one join task, so its members
+are dealt into blocks and each pair of blocks is a join key of its own. A
+graph small enough to copy to every task is counted without that shuffle.
 """
 
 from __future__ import annotations
@@ -57,7 +57,10 @@ def graph_sample(edges: DataFrame, n: int = 50) -> DataFrame:
 
 
 # Largest edge table whose copy is sent to every task for local pair counting.
-BROADCAST_EDGE_LIMIT = 20_000_000
+BROADCAST_EDGE_LIMIT = 4_000_000
+
+# Members of one shared neighbour that meet in one join key; its square bounds the pairs of a key.
+BLOCK_MEMBERS = 2_000
 
 
 # Pair rows one task should form and count when pairs are counted locally.
@@ -65,8 +68,8 @@ PAIR_ROWS_PER_TASK = 4_000_000
 
 
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_EDGE_LIMIT) -> bool:
-    """True when df has at most `limit` rows (counts no further than limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
+    """True when df, a table that is cheap to count, has at most `limit` rows."""
+    return df.count() <= limit
 
 
 def pair_tasks(edges: DataFrame, via: str, rows_per_task: int = PAIR_ROWS_PER_TASK) -> int:
@@ -83,7 +86,8 @@ def pair_tasks(edges: DataFrame, via: str, rows_per_task: int = PAIR_ROWS_PER_TA
 
 
 def shared_neighbor_counts(edges: DataFrame, via: str, member: str, first: str, second: str, count: str,
-                           broadcast_side: bool = False, tasks: int | None = None) -> DataFrame:
+                           broadcast_side: bool = False, tasks: int | None = None,
+                           block: int = BLOCK_MEMBERS) -> DataFrame:
     """For every ordered pair of different members, the number of shared `via` neighbours.
 
     Pairs with no shared neighbour give no row. With broadcast_side (only
@@ -91,18 +95,27 @@ def shared_neighbor_counts(edges: DataFrame, via: str, member: str, first: str,
     task holds the whole edge list keyed by `via`, and the edges are
     partitioned by `first` into `tasks` parts (pair_tasks by default), so
     each pair is formed and counted where its first member lives and no
-    pair is shuffled. Otherwise both sides
-    shuffle on `via`, each unordered pair is formed once as first < second,
+    pair is shuffled. Otherwise the members of each `via` vertex are dealt into
+    blocks of about `block`, and every two blocks meet under a key of their own,
+    so a hub is spread over many tasks. Each unordered pair is formed once,
     counted after a shuffle on the pair and mirrored.
     """
-    a = edges.select(F.col(via).alias("_via"), F.col(member).alias(first))
-    b = edges.select(F.col(via).alias("_via"), F.col(member).alias(second))
     if broadcast_side:
+        a = edges.select(F.col(via).alias("_via"), F.col(member).alias(first))
+        b = edges.select(F.col(via).alias("_via"), F.col(member).alias(second))
         tasks = tasks or pair_tasks(edges, via)
         local = a.repartition(tasks, first).join(F.broadcast(b), "_via").where(F.col(first) != F.col(second))
         return local.groupBy(first, second).agg(F.count("*").alias(count))
-    pairs = a.join(b, "_via").where(F.col(first) < F.col(second))
-    counts = pairs.groupBy(first, second).agg(F.count("*").alias(count))
+    blocks = edges.groupBy(via).agg(F.ceil(F.count("*") / block).alias("_blocks"))
+    dealt = edges.join(blocks, via).select(
+        F.col(via).alias("_via"), F.col(member).alias("_m"), "_blocks", F.pmod(F.xxhash64(member), "_blocks").alias("_own"))
+    a = dealt.select("_via", F.col("_m").alias("_a"), F.col("_own").alias("_i"),
+                     F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_j"))
+    b = dealt.select("_via", F.col("_m").alias("_b"), F.explode(F.sequence(F.lit(0).cast("long"), "_own")).alias("_i"),
+                     F.col("_own").alias("_j"))
+    pairs = a.join(b, ["_via", "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b")))
+    counts = pairs.groupBy(F.least("_a", "_b").alias(first), F.greatest("_a", "_b").alias(second)).agg(
+        F.count("*").alias(count))
     return mirror_pairs(counts, first, second)
 
 
@@ -111,6 +124,17 @@ def product_pair_buyers(edges: DataFrame, broadcast_side: bool = False) -> DataF
     return shared_neighbor_counts(edges, "customer_id", "product_id", "product1", "product2", "frequency", broadcast_side)
 
 
+def product_affinity_lift(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
+    """Common buyers of every ordered product pair, relative to what the products' popularity predicts."""
+    buyers, customers = product_buyer_counts(edges), edges.select("customer_id").distinct().count()
+    pairs = product_pair_buyers(edges, broadcast_side)
+    for side in ("1", "2"):
+        pairs = pairs.join(buyers.select(
+            F.col("product").alias(f"product{side}"), F.col("purchases").cast("double").alias(f"_buyers{side}")), f"product{side}")
+    lift = F.col("frequency") * F.lit(float(customers)) / (F.col("_buyers1") * F.col("_buyers2"))
+    return pairs.select("product1", "product2", F.col("frequency").alias("common_buyers"), lift.alias("lift"))
+
+
 def bought_together(edges: DataFrame, k: int = 10, broadcast_side: bool = False) -> DataFrame:
     """The k ordered product pairs with the most common buyers."""
     return top_k(product_pair_buyers(edges, broadcast_side), "frequency", k, "product1", "product2")

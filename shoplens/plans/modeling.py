@@ -66,3 +66,13 @@ def document_lines(docs: DataFrame) -> DataFrame:
         F.col("customer.customer_id").alias("customer_id"),
         F.inline("items"),
     ).select(*ORDER_COLUMNS, "customer_id", *ITEM_COLUMNS)
+
+
+def customer_documents(customers: DataFrame, docs: DataFrame) -> DataFrame:
+    """One document per clean customer with their orders and the sum of these; no orders give an empty list and 0."""
+    spent = docs.groupBy(F.col("customer.customer_id").alias("customer_id")).agg(
+        F.collect_list(F.struct("order_id", "order_date", "status", "total_revenue")).alias("orders"),
+        F.sum("total_revenue").alias("total_spent"))
+    return customers.join(spent, "customer_id", "left").select(
+        *customers.columns, F.coalesce("orders", F.array()).alias("orders"),
+        F.coalesce("total_spent", F.lit(0)).cast("decimal(38,2)").alias("total_spent"))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from shoplens.operators import analytics, cleaning, graph, quality
+from shoplens.operators import analytics, arrivals, cleaning, graph, quality
 from shoplens.plans import modeling
 from shoplens.sources.raw import read_raw_csv
 from tests.golden import write_golden
@@ -155,3 +155,36 @@ def test_top_k_ties_keep_lowest_ids(spark):
 def test_customer_and_product_with_same_number(spark):
     e = spark.createDataFrame([(7, 7)], "customer_id bigint, product_id bigint")
     assert rows(graph.vertices(e)) == [("Customer", 7), ("Product", 7)]
+
+
+def test_customer_lifetime_cohorts(flow):
+    got = {tuple(r) for r in analytics.customer_lifetime_cohorts(flow["docs"]).collect()}
+    assert got == {
+        (2024, 1, 0, 2, Decimal("75.00"), 1.0), (2024, 1, 1, 1, Decimal("50.00"), 0.5),
+        (2024, 2, 0, 1, Decimal("25.00"), 1.0), (None, None, None, 1, Decimal("15.00"), 1.0)}
+
+
+def test_product_affinity_lift(flow):
+    got = {(r.product1, r.product2): (r.common_buyers, round(r.lift, 3)) for r in graph.product_affinity_lift(flow["edges"]).collect()}
+    one_way = {(10, 20): (2, 1.333), (10, 30): (1, 0.667), (10, 40): (1, 1.333), (20, 30): (1, 1.0)}
+    assert got == one_way | {(b, a): v for (a, b), v in one_way.items()}
+
+
+def test_customer_documents(flow):
+    found = modeling.customer_documents(flow["clean"]["customers"], flow["docs"]).collect()
+    got = {r.customer_id: (sorted(o.order_id for o in r.orders), r.total_spent) for r in found}
+    assert got == {1: ([101, 102], 90), 2: ([103], 35), 3: ([104], 25), 4: ([105], 15), 5: ([], 0), 6: ([], 0)}
+
+
+def test_late_order_arrivals(spark):
+    def at(hour, minute=0, day=1):
+        return dt.datetime(2024, 5, day, hour, minute, tzinfo=dt.timezone.utc)
+
+    orders = spark.createDataFrame(
+        [(1, at(10)), (2, at(12)), (3, at(9, 30)), (4, None), (5, at(6)), (6, at(1)), (7, at(2))],
+        "order_id long, order_date timestamp")
+    delivered = spark.createDataFrame(
+        [(2, at(12, 1)), (5, at(12, 1)), (1, at(12, 5)), (1, at(13)), (4, at(12, 6)), (3, at(8, day=2)), (6, at(9, day=2))],
+        "order_id long, received_at timestamp")
+    got = rows(arrivals.late_order_arrivals(orders, delivered))
+    assert got == [(2, 2, 1), (11, 1, 0)]

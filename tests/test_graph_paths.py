@@ -28,3 +28,12 @@ def test_customer_scores_agree(edges):
 
 def test_pair_tasks_grow_with_pairs(spark, edges):
     assert graph.pair_tasks(edges, "product_id", rows_per_task=1000) > graph.pair_tasks(edges, "product_id")
+
+
+def test_hub_is_counted_in_blocks(spark):
+    bought = [(c, 1) for c in range(40)] + [(c, 2) for c in range(0, 40, 3)] + [(5, 3)]
+    edges = spark.createDataFrame(bought, "customer_id long, product_id long")
+    owned = {c: {p for c2, p in bought if c2 == c} for c in range(40)}
+    expected = sorted((a, b, len(owned[a] & owned[b])) for a in owned for b in owned if a != b)
+    counts = graph.shared_neighbor_counts(edges, "product_id", "customer_id", "a", "b", "n", block=7)
+    assert sorted(map(tuple, counts.collect())) == expected
