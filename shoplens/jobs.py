@@ -199,12 +199,10 @@ def edges_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.purchase_edges(fact_from_raw(spark, data_dir))
 
 
-def checked_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, bool]:
-    """The purchase edges with their lineage cut at the checkpoint folder, and
-    whether they are few enough to hand a full copy to every task."""
+def stored_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase edges with their lineage cut at the checkpoint folder, for jobs that read them several times."""
     checkpoint_dir(spark)
-    edges = edges_from_raw(spark, data_dir).checkpoint()
-    return edges, graph.fits_broadcast(edges)
+    return edges_from_raw(spark, data_dir).checkpoint()
 
 
 @job
@@ -228,58 +226,50 @@ def graph_sample(spark, data_dir):
 @job
 def bought_together(spark, data_dir):
     """The ten product pairs with the most common buyers."""
-    e, small = checked_edges(spark, data_dir)
-    return graph.bought_together(e, 10, small)
+    return graph.bought_together(stored_edges(spark, data_dir), 10)
 
 
 @job
 def product_pair_buyers(spark, data_dir):
     """Common buyers of every ordered product pair."""
-    e, small = checked_edges(spark, data_dir)
-    return graph.product_pair_buyers(e, small)
+    return graph.product_pair_buyers(stored_edges(spark, data_dir))
 
 
 @job
 def product_affinity_lift(spark, data_dir):
     """Lift of every ordered product pair over the purchase graph."""
-    e, small = checked_edges(spark, data_dir)
-    return graph.product_affinity_lift(e, small)
+    return graph.product_affinity_lift(stored_edges(spark, data_dir))
 
 
 @job
 def similar_customers(spark, data_dir):
     """Shared products of every ordered customer pair, most similar first."""
-    e, small = checked_edges(spark, data_dir)
-    return graph.similar_customers(e, small)
+    return graph.similar_customers(stored_edges(spark, data_dir))
 
 
 @job
 def top_similar_customers(spark, data_dir):
     """The ten customer pairs with the most shared products."""
-    e, small = checked_edges(spark, data_dir)
-    return graph.top_similar_customers(e, 10, small)
+    return graph.top_similar_customers(stored_edges(spark, data_dir), 10)
 
 
 @job
 def recommendations(spark, data_dir):
     """The ten strongest product-to-product path-count recommendations."""
-    e, small = checked_edges(spark, data_dir)
-    return graph.recommendations(e, 10, small)
+    return graph.recommendations(stored_edges(spark, data_dir), 10)
 
 
 @job
 def recommendation_scores(spark, data_dir):
     """Path-count score of every ordered product pair."""
-    e, small = checked_edges(spark, data_dir)
-    return graph.recommendation_scores(e, small)
+    return graph.recommendation_scores(stored_edges(spark, data_dir))
 
 
 @job
 def customer_recommendations(spark, data_dir):
     """Per customer, the ten products reached by the most paths."""
-    e, small = checked_edges(spark, data_dir)
-    pairs_small = small and graph.fits_broadcast(graph.product_pair_buyers(e, small))
-    return graph.customer_recommendations(e, 10, small, pairs_small)
+    edges = stored_edges(spark, data_dir)
+    return graph.customer_recommendations(edges, 10, graph.product_pair_buyers(edges).checkpoint())
 
 
 @job

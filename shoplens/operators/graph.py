@@ -4,17 +4,23 @@ Edges are distinct (customer_id, product_id) pairs, directed from customer to
 product. Customer 7 and product 7 are different vertices: a vertex is keyed
 by (label, id).
 
-Pair counts over a shared neighbour are a self-join of the edges on that
-neighbour, filtered to first < second, counted, and mirrored: every count
-is symmetric, so each unordered pair is produced and shuffled once. A hub
-vertex would put the square of its degree into one join task, so its members
-are dealt into blocks and each pair of blocks is a join key of its own. A
-graph small enough to copy to every task is counted without that shuffle.
+Two kinds of counts multiply the edges with a table that shares their products
+or customers, and one hub vertex takes part in most of the work:
+
+- Products are few and customers many, so pairs of products are summed up where
+  they are formed and then by pair. The products of one customer are dealt into
+  blocks, and each pair of blocks is a join key of its own.
+- Pairs of customers, and scores of customers for products, hardly repeat. The
+  result is cut into tiles, each task gets the rows that its tile needs and
+  finishes it alone, so these many rows never travel. A hub's work is spread
+  evenly over all tiles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.components import connected_components
@@ -56,78 +62,58 @@ def graph_sample(edges: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
-# Largest edge table whose copy is sent to every task for local pair counting.
-BROADCAST_EDGE_LIMIT = 4_000_000
-
 # Members of one shared neighbour that meet in one join key; its square bounds the pairs of a key.
 BLOCK_MEMBERS = 2_000
 
+# Rows that one tile of a result is made from, about.
+ROWS_PER_TILE = 2_000_000
 
-# Pair rows one task should form and count when pairs are counted locally.
-PAIR_ROWS_PER_TASK = 4_000_000
 
+def tiles_for(spark: SparkSession, rows: int, rows_per_tile: int = ROWS_PER_TILE) -> int:
+    """Number of tiles for a result made from so many rows: a few for each core, so that they even out."""
+    return max(4 * spark.sparkContext.defaultParallelism, rows // rows_per_tile + 1)
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_EDGE_LIMIT) -> bool:
-    """True when df, a table that is cheap to count, has at most `limit` rows."""
-    return df.count() <= limit
 
+def block_of(column: str, blocks: int) -> Column:
+    """The block, from 0, that a vertex is dealt to."""
+    return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
 
-def pair_tasks(edges: DataFrame, via: str, rows_per_task: int = PAIR_ROWS_PER_TASK) -> int:
-    """Number of tasks for forming the pairs that share a `via` neighbour.
 
-    The pairs number sum(deg(v)^2) over `via` vertices, which a small
-    aggregate of the degrees gives; the input edges alone would look small
-    enough for one task.
-    """
-    degrees = edges.groupBy(via).agg(F.count("*").alias("d"))
-    total = degrees.agg(F.sum(F.col("d") * F.col("d"))).first()[0] or 0
-    parallelism = edges.sparkSession.sparkContext.defaultParallelism
-    return max(parallelism, int(total // rows_per_task) + 1)
+def numbers(first: Column | int, last: Column | int) -> Column:
+    """One row for each whole number from first to last."""
+    return F.explode(F.sequence(*[F.lit(x).cast("int") for x in (first, last)]))
 
 
 def shared_neighbor_counts(edges: DataFrame, via: str, member: str, first: str, second: str, count: str,
-                           broadcast_side: bool = False, tasks: int | None = None,
                            block: int = BLOCK_MEMBERS) -> DataFrame:
     """For every ordered pair of different members, the number of shared `via` neighbours.
 
-    Pairs with no shared neighbour give no row. With broadcast_side (only
-    for an edge table whose size was checked, see fits_broadcast) every
-    task holds the whole edge list keyed by `via`, and the edges are
-    partitioned by `first` into `tasks` parts (pair_tasks by default), so
-    each pair is formed and counted where its first member lives and no
-    pair is shuffled. Otherwise the members of each `via` vertex are dealt into
-    blocks of about `block`, and every two blocks meet under a key of their own,
-    so a hub is spread over many tasks. Each unordered pair is formed once,
-    counted after a shuffle on the pair and mirrored.
+    Pairs with no shared neighbour give no row. The members of each `via` vertex
+    are dealt into blocks of about `block`, and every two blocks meet under a key
+    of their own, so a hub is spread over many tasks. Each unordered pair is
+    formed once, counted before and after a shuffle on the pair, and mirrored.
     """
-    if broadcast_side:
-        a = edges.select(F.col(via).alias("_via"), F.col(member).alias(first))
-        b = edges.select(F.col(via).alias("_via"), F.col(member).alias(second))
-        tasks = tasks or pair_tasks(edges, via)
-        local = a.repartition(tasks, first).join(F.broadcast(b), "_via").where(F.col(first) != F.col(second))
-        return local.groupBy(first, second).agg(F.count("*").alias(count))
-    blocks = edges.groupBy(via).agg(F.ceil(F.count("*") / block).alias("_blocks"))
+    blocks = edges.groupBy(via).agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
     dealt = edges.join(blocks, via).select(
-        F.col(via).alias("_via"), F.col(member).alias("_m"), "_blocks", F.pmod(F.xxhash64(member), "_blocks").alias("_own"))
-    a = dealt.select("_via", F.col("_m").alias("_a"), F.col("_own").alias("_i"),
-                     F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_j"))
-    b = dealt.select("_via", F.col("_m").alias("_b"), F.explode(F.sequence(F.lit(0).cast("long"), "_own")).alias("_i"),
-                     F.col("_own").alias("_j"))
+        F.col(via).alias("_via"), F.col(member).alias("_m"), "_blocks",
+        F.pmod(F.xxhash64(member), "_blocks").cast("int").alias("_own"))
+    a = dealt.select("_via", F.col("_m").alias("_a"), F.col("_own").alias("_i"), numbers(F.col("_own"), F.col("_blocks") - 1).alias("_j"))
+    b = dealt.select("_via", F.col("_m").alias("_b"), numbers(0, F.col("_own")).alias("_i"), F.col("_own").alias("_j"))
     pairs = a.join(b, ["_via", "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b")))
     counts = pairs.groupBy(F.least("_a", "_b").alias(first), F.greatest("_a", "_b").alias(second)).agg(
         F.count("*").alias(count))
     return mirror_pairs(counts, first, second)
 
 
-def product_pair_buyers(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
+def product_pair_buyers(edges: DataFrame) -> DataFrame:
     """Common buyers of every ordered pair of different products."""
-    return shared_neighbor_counts(edges, "customer_id", "product_id", "product1", "product2", "frequency", broadcast_side)
+    return shared_neighbor_counts(edges, "customer_id", "product_id", "product1", "product2", "frequency")
 
 
-def product_affinity_lift(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
+def product_affinity_lift(edges: DataFrame) -> DataFrame:
     """Common buyers of every ordered product pair, relative to what the products' popularity predicts."""
     buyers, customers = product_buyer_counts(edges), edges.select("customer_id").distinct().count()
-    pairs = product_pair_buyers(edges, broadcast_side)
+    pairs = product_pair_buyers(edges)
     for side in ("1", "2"):
         pairs = pairs.join(buyers.select(
             F.col("product").alias(f"product{side}"), F.col("purchases").cast("double").alias(f"_buyers{side}")), f"product{side}")
@@ -135,33 +121,46 @@ def product_affinity_lift(edges: DataFrame, broadcast_side: bool = False) -> Dat
     return pairs.select("product1", "product2", F.col("frequency").alias("common_buyers"), lift.alias("lift"))
 
 
-def bought_together(edges: DataFrame, k: int = 10, broadcast_side: bool = False) -> DataFrame:
+def bought_together(edges: DataFrame, k: int = 10) -> DataFrame:
     """The k ordered product pairs with the most common buyers."""
-    return top_k(product_pair_buyers(edges, broadcast_side), "frequency", k, "product1", "product2")
-
+    return top_k(product_pair_buyers(edges), "frequency", k, "product1", "product2")
 
-def customer_pair_counts(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
-    """Shared products of every ordered pair of different customers."""
-    return shared_neighbor_counts(edges, "product_id", "customer_id", "customer1", "customer2", "common_products",
-                                  broadcast_side)
 
+def customer_pair_counts(edges: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+    """Shared products of every ordered pair of different customers.
 
-def similar_customers(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
+    Customers are dealt into blocks, and a tile holds the pairs of two blocks.
+    """
+    buyers = product_buyer_counts(edges).agg(F.sum(F.col("purchases") * F.col("purchases"))).first()[0] or 0
+    blocks = math.isqrt(2 * tiles_for(edges.sparkSession, buyers // 2, rows_per_tile)) + 1
+    own, tiles = block_of("customer_id", blocks), blocks * (blocks + 1) // 2
+    dealt = edges.select("product_id", "customer_id", own.alias("_own"))
+    a = dealt.select("product_id", F.col("customer_id").alias("customer1"), F.col("_own").alias("_i"), numbers(F.col("_own"), blocks - 1).alias("_to"))
+    b = dealt.select("product_id", F.col("customer_id").alias("customer2"), F.col("_own").alias("_j"), numbers(0, F.col("_own")).alias("_from"))
+    a = a.select("product_id", "customer1", "_i", (F.col("_i") * blocks + F.col("_to")).alias("_tile")).repartition(tiles, "_tile")
+    b = b.select("product_id", "customer2", "_j", (F.col("_from") * blocks + F.col("_j")).alias("_tile")).repartition(tiles, "_tile")
+    pairs = a.join(b.hint("shuffle_hash"), ["_tile", "product_id"]).where(
+        (F.col("_i") < F.col("_j")) | (F.col("customer1") < F.col("customer2")))
+    counts = pairs.groupBy("_tile", "customer1", "customer2").agg(F.count("*").alias("common_products")).drop("_tile")
+    return mirror_pairs(counts, "customer1", "customer2")
+
+
+def similar_customers(edges: DataFrame) -> DataFrame:
     """Shared products of every ordered pair of different customers, most similar first.
 
     Equal counts are ordered by the customer ids, which also spreads a
     count shared by most pairs over all sort tasks.
     """
-    return customer_pair_counts(edges, broadcast_side).orderBy(
+    return customer_pair_counts(edges).orderBy(
         F.col("common_products").desc(), "customer1", "customer2")
 
 
-def top_similar_customers(edges: DataFrame, k: int = 10, broadcast_side: bool = False) -> DataFrame:
+def top_similar_customers(edges: DataFrame, k: int = 10) -> DataFrame:
     """The k ordered customer pairs with the most shared products."""
-    return top_k(customer_pair_counts(edges, broadcast_side), "common_products", k, "customer1", "customer2")
+    return top_k(customer_pair_counts(edges), "common_products", k, "customer1", "customer2")
 
 
-def recommendation_scores(edges: DataFrame, broadcast_side: bool = False) -> DataFrame:
+def recommendation_scores(edges: DataFrame) -> DataFrame:
     """Number of paths c -> p1 <- other -> p2 (c != other) for every ordered pair p1 != p2.
 
     Such a path picks `other` among the common buyers of p1 and p2 and `c`
@@ -169,7 +168,7 @@ def recommendation_scores(edges: DataFrame, broadcast_side: bool = False) -> Dat
     |B(p1) & B(p2)| x (|B(p1)| - 1), computed from the pair counts and the
     degrees without listing a single path.
     """
-    pairs = product_pair_buyers(edges, broadcast_side)
+    pairs = product_pair_buyers(edges)
     degree = product_buyer_counts(edges).select(F.col("product").alias("product1"), F.col("purchases").alias("_deg"))
     scored = pairs.join(degree, "product1").select(
         F.col("product1").alias("bought_product"),
@@ -179,46 +178,50 @@ def recommendation_scores(edges: DataFrame, broadcast_side: bool = False) -> Dat
     return scored.where(F.col("score") > 0)
 
 
-def recommendations(edges: DataFrame, k: int = 10, broadcast_side: bool = False) -> DataFrame:
+def recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     """The k strongest product-to-product recommendations."""
-    return top_k(recommendation_scores(edges, broadcast_side), "score", k, "bought_product", "recommended_product")
+    return top_k(recommendation_scores(edges), "score", k, "bought_product", "recommended_product")
 
 
-def customer_path_scores(edges: DataFrame, broadcast_edges: bool = False, broadcast_pairs: bool = False,
-                         tasks: int | None = None) -> DataFrame:
+def customer_path_scores(edges: DataFrame, pairs: DataFrame | None = None, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """For customer c and product p2, the number of paths c -> p1 <- other -> p2
     with other != c and p1 != p2.
 
     Summing, over the products p1 of c, the common buyers of p1 and p2 counts
     c itself as `other` whenever c also bought p2, once for each of its
     |P(c)| - 1 products p1 != p2. Those are subtracted by adding one negative
-    row per owned product into the same sum, so no join on (customer,
-    product) is needed. With broadcast_pairs (only for a pair table whose
-    size was checked) every task holds the pair counts and the edges stay
-    partitioned by customer, so sums and per-customer ranking need no
-    shuffle of the (customer, product) rows.
+    row per owned product into the same sum. pairs is the result of
+    product_pair_buyers for these edges; it is read several times, so give a
+    stored one. A tile holds the scores of a block of customers for a block of
+    products.
     """
-    pairs = product_pair_buyers(edges, broadcast_edges).select(
-        F.col("product1").alias("product_id"), F.col("product2").alias("_p2"), F.col("frequency").alias("_n")
-    )
-    by_customer = edges.select("customer_id", "product_id")
-    if broadcast_pairs:
-        by_customer = by_customer.repartition(tasks or pair_tasks(edges, "product_id"), "customer_id")
-        pairs = F.broadcast(pairs)
-    reach = by_customer.join(pairs, "product_id").select("customer_id", F.col("_p2").alias("product_id"), "_n")
-    degree = by_customer.groupBy("customer_id").agg(F.count("*").alias("_deg"))
-    correction = by_customer.join(degree, "customer_id").select(
-        "customer_id", "product_id", (F.lit(1) - F.col("_deg")).alias("_n")
-    )
-    scored = reach.unionByName(correction).groupBy("customer_id", "product_id").agg(F.sum("_n").alias("score"))
+    pairs = product_pair_buyers(edges) if pairs is None else pairs
+    partners = pairs.groupBy(F.col("product1").alias("product")).agg(F.count("*").alias("n"))
+    bought, rows = product_buyer_counts(edges).join(partners, "product").agg(
+        F.sum("purchases"), F.sum(F.col("purchases") * F.col("n"))).first()
+    tiles = tiles_for(edges.sparkSession, rows or 0, rows_per_tile)
+    # Edges are copied to all product blocks and pairs to all customer blocks; this makes both about as many.
+    customers = max(1, min(tiles, round(math.sqrt(tiles * (bought or 1) / max(1, pairs.count())))))
+    products = -(-tiles // customers)
+    degree = edges.groupBy("customer_id").agg(F.count("*").alias("_deg"))
+    owned = edges.join(degree, "customer_id").select("customer_id", "product_id", "_deg", block_of("customer_id", customers).alias("_c"))
+    asked = owned.select("customer_id", F.col("product_id").alias("_via"), "_c", numbers(0, products - 1).alias("_p"))
+    near = pairs.select(F.col("product1").alias("_via"), F.col("product2").alias("product_id"), F.col("frequency").alias("_n"),
+                        block_of("product2", products).alias("_p"), numbers(0, customers - 1).alias("_c"))
+    itself = owned.select("customer_id", "product_id", (F.lit(1) - F.col("_deg")).alias("_own"), "_c", block_of("product_id", products).alias("_p"))
+    asked, near, itself = (
+        side.withColumn("_tile", F.col("_c") * products + F.col("_p")).drop("_c", "_p").repartition(tiles, "_tile")
+        for side in (asked, near, itself))
+    reach = near.join(asked.hint("shuffle_hash"), ["_tile", "_via"]).groupBy("_tile", "customer_id", "product_id").agg(
+        F.sum("_n").alias("_n"))
+    scored = reach.join(itself.hint("shuffle_hash"), ["_tile", "customer_id", "product_id"], "left").select(
+        "customer_id", "product_id", (F.col("_n") + F.coalesce("_own", F.lit(0))).alias("score"))
     return scored.where(F.col("score") > 0)
 
 
-def customer_recommendations(edges: DataFrame, k: int = 10, broadcast_edges: bool = False,
-                             broadcast_pairs: bool = False) -> DataFrame:
-    """Per customer, the k products reached by the most paths."""
-    scores = customer_path_scores(edges, broadcast_edges, broadcast_pairs)
-    return top_k_per_group(scores, "customer_id", "score", k, "product_id")
+def customer_recommendations(edges: DataFrame, k: int = 10, pairs: DataFrame | None = None) -> DataFrame:
+    """Per customer, the k products reached by the most paths; for pairs see customer_path_scores."""
+    return top_k_per_group(customer_path_scores(edges, pairs), "customer_id", "score", k, "product_id")
 
 
 def purchase_components(edges: DataFrame) -> DataFrame:

@@ -29,5 +29,5 @@ def top_k_per_group(df: DataFrame, group: str, metric: str, k: int, *ties: str)
 def mirror_pairs(df: DataFrame, left: str, right: str) -> DataFrame:
     """Add the swapped copy of every row of a symmetric pair count kept as left < right."""
     others = [c for c in df.columns if c not in (left, right)]
-    swapped = df.select(F.col(right).alias(left), F.col(left).alias(right), *others)
-    return df.unionByName(swapped)
+    both = F.array(F.struct(left, right), F.struct(F.col(right).alias(left), F.col(left).alias(right)))
+    return df.select(F.inline(both), *others)

@@ -1,39 +1,49 @@
-"""Local (broadcast) and shuffled pair counting give the same rows."""
+"""Pair counts and path scores, whatever blocks and tiles they are worked out in."""
+
+from collections import Counter
 
 import pytest
 
-from shoplens import jobs
 from shoplens.operators import graph
-from tests.compare import assert_same_rows, rows_of_spark
+
+# Product 1 is a hub that everybody bought.
+BOUGHT = [(c, 1) for c in range(40)] + [(c, 2) for c in range(0, 40, 3)] + [(5, 3), (6, 3), (6, 4)]
+OWNED = {c: {p for c2, p in BOUGHT if c2 == c} for c in range(40)}
 
 
 @pytest.fixture(scope="module")
-def edges(spark, small_dir):
-    e, small = jobs.checked_edges(spark, small_dir)
-    assert small
-    return e
+def edges(spark):
+    return spark.createDataFrame(BOUGHT, "customer_id long, product_id long")
 
 
-@pytest.mark.parametrize("fn", ["product_pair_buyers", "customer_pair_counts", "recommendation_scores"])
-def test_pair_counts_agree(edges, fn):
-    f = getattr(graph, fn)
-    assert_same_rows(rows_of_spark(f(edges, True)), rows_of_spark(f(edges, False)))
+def common_products():
+    return sorted((a, b, len(OWNED[a] & OWNED[b])) for a in OWNED for b in OWNED if a != b)
 
 
-def test_customer_scores_agree(edges):
-    shuffled = graph.customer_path_scores(edges, False, False)
-    local = graph.customer_path_scores(edges, True, True, tasks=3)
-    assert_same_rows(rows_of_spark(local), rows_of_spark(shuffled))
+def test_hub_is_counted_in_blocks(edges):
+    counts = graph.shared_neighbor_counts(edges, "product_id", "customer_id", "a", "b", "n", block=7)
+    assert sorted(map(tuple, counts.collect())) == common_products()
 
 
-def test_pair_tasks_grow_with_pairs(spark, edges):
-    assert graph.pair_tasks(edges, "product_id", rows_per_task=1000) > graph.pair_tasks(edges, "product_id")
+@pytest.mark.parametrize("rows_per_tile", [10, 1_000_000])
+def test_customer_pairs_in_tiles(edges, rows_per_tile):
+    counts = graph.customer_pair_counts(edges, rows_per_tile)
+    assert sorted(map(tuple, counts.select("customer1", "customer2", "common_products").collect())) == common_products()
 
 
-def test_hub_is_counted_in_blocks(spark):
-    bought = [(c, 1) for c in range(40)] + [(c, 2) for c in range(0, 40, 3)] + [(5, 3)]
-    edges = spark.createDataFrame(bought, "customer_id long, product_id long")
-    owned = {c: {p for c2, p in bought if c2 == c} for c in range(40)}
-    expected = sorted((a, b, len(owned[a] & owned[b])) for a in owned for b in owned if a != b)
-    counts = graph.shared_neighbor_counts(edges, "product_id", "customer_id", "a", "b", "n", block=7)
-    assert sorted(map(tuple, counts.collect())) == expected
+@pytest.mark.parametrize("rows_per_tile", [10, 1_000_000])
+def test_customer_scores_in_tiles(edges, rows_per_tile):
+    paths = Counter((c, p2) for c in OWNED for p1 in OWNED[c] for other in OWNED if other != c and p1 in OWNED[other]
+                    for p2 in OWNED[other] if p2 != p1)
+    scores = graph.customer_path_scores(edges, rows_per_tile=rows_per_tile)
+    assert {(r.customer_id, r.product_id): r.score for r in scores.collect()} == paths
+
+
+def test_more_rows_make_more_tiles(spark):
+    assert graph.tiles_for(spark, 10**9) > graph.tiles_for(spark, 10**6)
+
+
+def test_no_edges_give_no_pairs(spark, edges):
+    none = edges.where("false")
+    assert not graph.customer_pair_counts(none).count()
+    assert not graph.customer_recommendations(none).count()
