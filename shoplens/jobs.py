@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import analytics, approximate, arrivals, cleaning, graph, learned, quality
+from shoplens.operators import analytics, approximate, arrivals, cleaning, graph, learned, quality, segments
 from shoplens.streaming import jobs as streaming
 from shoplens.plans import incremental, modeling, refresh
 from shoplens.plans.graph_store import GraphStore
@@ -163,6 +163,18 @@ def customer_lifetime_cohorts(spark, data_dir):
     return analytics.customer_lifetime_cohorts(docs_from_raw(spark, data_dir))
 
 
+@job
+def customer_rfm_scores(spark, data_dir):
+    """Scores of every buying customer for how recently, how often and for how much they bought."""
+    return segments.customer_rfm_scores(docs_from_raw(spark, data_dir))
+
+
+@job
+def frequent_baskets(spark, data_dir):
+    """Sets of products that are often bought together in one order."""
+    return segments.frequent_baskets(docs_from_raw(spark, data_dir))
+
+
 @job
 def late_order_arrivals(spark, data_dir):
     """Orders that arrive after later-dated ones, by hours of delay."""
