@@ -51,7 +51,8 @@ def stretches(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def shared(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Rows (minimiser, doc_id, start, n) in order, which of them have a minimiser of two documents, and which to compare on.
 
-    The first and last row of each minimiser are enough to tell rows elsewhere that it occurs here.
+    The first and last row of a minimiser of two documents are enough to tell rows elsewhere that it occurs here. All
+    rows of any other one go on, as only rows elsewhere can show that they are shared.
     """
     order = np.lexsort((columns[1], columns[0]))
     columns = [c[order] for c in columns]
@@ -59,9 +60,9 @@ def shared(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(order))[:len(first)] - 1
     several = np.repeat(columns[1][first] != columns[1][last], last - first + 1)
-    ends = np.zeros(len(order), bool)
-    ends[first], ends[last] = True, True
-    return columns, several, ends
+    open_ = ~several
+    open_[first], open_[last] = True, True
+    return columns, several, open_
 
 
 NAMES = ["minimiser", "doc_id", "start", "n"]
@@ -70,8 +71,8 @@ NAMES = ["minimiser", "doc_id", "start", "n"]
 def repeated_stretches(documents: DataFrame) -> DataFrame:
     """(minimiser, doc_id, start, n) of the stretches whose minimiser occurs in two documents or more.
 
-    Each task first compares the documents that it reads; of a minimiser that is
-    common there, no more than two stretches go on to its bucket.
+    Each task first compares the documents that it reads; of a minimiser that
+    several of them have, no more than two stretches go on to its bucket.
     """
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // BUCKET_BYTES) + 1
@@ -83,11 +84,11 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
                 continue
             ids = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
             values, starts, sizes = (np.concatenate(part) for part in zip(*found))
-            columns, several, ends = shared([values, ids, starts, sizes])
+            columns, several, open_ = shared([values, ids, starts, sizes])
             # Stretches that are known to be repeated go to bucket -1 - k, whose rows only pass through.
             place = (columns[0] % buckets).astype(np.int32)
             parts = [(b, place == b) for b in range(buckets)]
-            rows = [(b, at & ends) for b, at in parts] + [(-1 - b, at & several) for b, at in parts]
+            rows = [(b, at & open_) for b, at in parts] + [(-1 - b, at & several) for b, at in parts]
             rows = [(b, at) for b, at in rows if at.any()]
             yield pa.record_batch([pa.array([b for b, _ in rows], pa.int32())] + [
                 pa.array([c[at] for _, at in rows], pa.list_(kind))

@@ -103,6 +103,13 @@ def test_repeated_windows_go_from_later_documents(spark, rows, stretches, monkey
     assert [r.n_removed for r in got if r.doc_id is None] == [0]
 
 
+def test_every_copy_of_an_earlier_passage_goes(spark):
+    passage = " ".join(f"w{k}" for k in range(60))
+    early, late = table(spark, [(1, passage, "b")]), table(spark, [(2, f"{passage} x {passage} y {passage} z {passage}", "b")])
+    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in substrings.without_repeats(early.union(late)).collect()}
+    assert got == {1: (0, passage.encode()), 2: (240, b"x y z")}
+
+
 def test_secrets_have_exact_places(spark):
     # Invented credentials.
     texts = ["é𝒳 password = 'abcd1234' token:short Secret=zzzzzzzz9", "AKIA" + "A" * 12 + " AKIA123 " + "0f" * 16, None, "",
