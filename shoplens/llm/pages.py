@@ -25,8 +25,10 @@ SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr
 BLOCKS = SPACED | frozenset(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header html legend "
     "li main nav option search section summary tbody td tfoot th thead tr".split())
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title textarea select datalist iframe object audio video canvas".split())
+# What may stand in a head; any other element, and text, ends a head that is still open.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that a start tag ends, if they are open within the nearest element of the second set.
 ENDS = {
     "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select"),
@@ -127,6 +129,8 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.stack[-1].tag == "head" and tag not in HEAD:
+            self.end_element()
         if tag in ENDS:
             self.closes(*ENDS[tag])
         elif tag in BLOCKS:
@@ -193,6 +197,8 @@ class Page(HTMLParser):
             self.closes(frozenset([tag]), frozenset(["table"]) - {tag} if tag in TABLE else SCOPES)
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and SPACE.sub("", data):
+            self.end_element()
         top = self.stack[-1]
         if top.tag == "style":
             for names, rule in RULE.findall(data):

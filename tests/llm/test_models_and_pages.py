@@ -64,6 +64,8 @@ def test_embedding_links_match_brute_force(spark):
     ("<ul><li>x<li>y<ol start=3><li>1<li>2</ol></ul>z", "- x\n- y\n\n  3. 1\n  4. 2\n\nz"),
     ("<table><tr><th>Name<th>N<tr><td>long name<td>1</table>after", "Name       N\nlong name  1\n\nafter"),
     ("<head><title>t</title></head><div>a</div><div hidden>b</div><div style='display: none'>c</div>d", "a\nd"),
+    ("<head><title>T</title><p>Hello", "Hello"),
+    ("<html><head>\n<meta charset=utf-8><bgsound src=s><title>T</title><noscript><p>n</p></noscript>\n<script>s</script> Hello<p>you", "Hello\n\nyou"),
     ("<style>.x, p{display:none}</style><i class='y x'>a</i><p>b</p>c<script>d</script><!-- e -->", "c"),
     ("<pre>a\n  b</pre>", "a\n  b"),
     ("a &amp; b&nbsp;c<br>d</p></td><![if x]>e", "a & b c\nde"),
