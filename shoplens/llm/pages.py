@@ -3,8 +3,10 @@
 Tags are read into a stack of open elements, with the end tags that HTML lets
 authors leave out. Whatever a reader would see is written down: blocks on lines
 of their own with the usual blank lines between them, list items behind bullets
-or numbers, table cells in aligned columns. Scripts, styles, templates, page
-heads and hidden elements are not seen.
+or numbers, table cells in aligned columns. Text areas show their text and
+selection fields the chosen option, or all of them where a list is open. Scripts,
+styles, templates, page heads, hidden elements and the values of input elements
+are not written.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -26,7 +29,7 @@ BLOCKS = SPACED | frozenset(
     "address article aside body caption center dd details dialog div dt fieldset figcaption footer form header html legend "
     "li main nav option search section summary tbody td tfoot th thead tr".split())
 VOID = frozenset("area base basefont bgsound br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title textarea select datalist iframe object audio video canvas".split())
+UNSEEN = frozenset("head script style template noscript title datalist iframe object audio video canvas".split())
 # What may stand in a head; any other element, and text, ends a head that is still open.
 HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that a start tag ends, if they are open within the nearest element of the second set.
@@ -79,6 +82,11 @@ class Element:
     number: int | None = None
     rows: list[list[tuple[list[str], int]]] = field(default_factory=list)
     span: int = 1
+    # Of a selection field: whether all options show, and (rank, text) of each; the chosen one ranks highest.
+    listed: bool = False
+    options: list[tuple[int, str]] = field(default_factory=list)
+    rank: int = 0
+    label: str | None = None
 
 
 def aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
@@ -146,6 +154,9 @@ class Page(HTMLParser):
         element = Element(tag, seen)
         self.stack.append(element)
         self.opened[tag] += 1
+        if tag == "textarea":
+            # Tags in it are text.
+            self.set_cdata_mode(tag)
         if not seen:
             return
         if tag in BLOCKS:
@@ -156,6 +167,13 @@ class Page(HTMLParser):
         if tag == "ol":
             start = given.get("start") or "1"
             element.number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
+        if tag == "select":
+            element.listed = "multiple" in given or bool(re.fullmatch(r"0*([2-9]|[1-9]\d+)", given.get("size") or ""))
+        if tag == "option":
+            element.rank, element.label = 2 if "selected" in given else int("disabled" not in given), given.get("label")
+        if tag == "select" or tag == "option" and self.opened["select"]:
+            element.box = Box()
+            self.boxes.append(element.box)
         if tag in ("li", "td", "th", "table"):
             span = given.get("colspan") or "1"
             element.span = min(1000, max(1, int(span))) if re.fullmatch(r"\d{1,9}", span) else 1
@@ -166,6 +184,9 @@ class Page(HTMLParser):
         """End the innermost element and hand its lines on."""
         element = self.stack.pop()
         self.opened[element.tag] -= 1
+        if element.box is not None and element.tag in ("select", "option"):
+            self.end_choice(element)
+            return
         if not element.seen or element.tag not in BLOCKS:
             return
         self.boxes[-1].end_line(element.tag in SPACED and element.box is None)
@@ -192,6 +213,22 @@ class Page(HTMLParser):
                 table.rows = table.rows or [[]]
                 table.rows[-1].append((lines, element.span))
 
+    def end_choice(self, element: Element) -> None:
+        """Hand an option to its selection field, or write what the field shows."""
+        self.boxes[-1].end_line()
+        lines = self.boxes.pop().lines
+        if element.tag == "option":
+            around = next(e for e in reversed(self.stack) if e.tag == "select")
+            around.options.append((element.rank, element.label or " ".join(lines)))
+        elif element.listed:
+            self.boxes[-1].end_line()
+            self.boxes[-1].add([text for _, text in element.options if text])
+        elif element.options:
+            best = max(rank for rank, _ in element.options)
+            # Of several options marked as selected the last one counts.
+            shown = [text for rank, text in element.options if rank == best]
+            self.boxes[-1].open.append(shown[-1 if best == 2 else 0] if best else "")
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
             self.closes(frozenset([tag]), frozenset(["table"]) - {tag} if tag in TABLE else SCOPES)
@@ -204,7 +241,10 @@ class Page(HTMLParser):
             for names, rule in RULE.findall(data):
                 if HIDING.search(rule):
                     self.hidden.update(n.strip() for n in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", n))
-        elif top.seen and self.opened["pre"]:
+        elif top.seen and (self.opened["pre"] or top.tag == "textarea"):
+            if top.tag == "textarea":
+                # Newer parsers have resolved character references here already.
+                data = (data if hasattr(self, "RCDATA_CONTENT_ELEMENTS") else unescape(data)).removeprefix("\n")
             for i, line in enumerate(data.split("\n")):
                 if i:
                     self.boxes[-1].end_line()
@@ -218,6 +258,9 @@ def page_text(html: str | None) -> str:
     page = Page()
     page.feed(html or "")
     page.close()
+    if page.stack[-1].tag == "textarea":
+        # A text area that is never ended reaches to the end of the page.
+        page.handle_data(page.rawdata)
     while len(page.stack) > 1:
         page.end_element()
     page.boxes[0].end_line()

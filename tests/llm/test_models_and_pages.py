@@ -66,6 +66,11 @@ def test_embedding_links_match_brute_force(spark):
     ("<head><title>t</title></head><div>a</div><div hidden>b</div><div style='display: none'>c</div>d", "a\nd"),
     ("<head><title>T</title><p>Hello", "Hello"),
     ("<html><head>\n<meta charset=utf-8><bgsound src=s><title>T</title><noscript><p>n</p></noscript>\n<script>s</script> Hello<p>you", "Hello\n\nyou"),
+    ("Note: <textarea>\na &lt; <b>b</b>\n c</textarea> d", "Note: a < <b>b</b>\n c d"),
+    ("<textarea hidden>a</textarea>b<textarea>c <i>d", "bc <i>d"),
+    ("Size <select>x<option disabled>Pick<option>S<option selected>M</select>, <select><option disabled>Pick<option>red<option>blue</select>.",
+     "Size M, red."),
+    ("a<select multiple><optgroup label=g><option>b<option label=c>x</optgroup></select>d", "a\nb\nc\nd"),
     ("<style>.x, p{display:none}</style><i class='y x'>a</i><p>b</p>c<script>d</script><!-- e -->", "c"),
     ("<pre>a\n  b</pre>", "a\n  b"),
     ("a &amp; b&nbsp;c<br>d</p></td><![if x]>e", "a & b c\nde"),
