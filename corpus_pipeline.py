@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of the documents; one digest row for each."""
-    return encode_corpus(docs)
+    """Token files of the documents in the order that mixing gave them; one digest row for each."""
+    return encode_corpus(docs, in_order=True)
 
 
 STAGES = [

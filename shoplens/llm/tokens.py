@@ -4,7 +4,8 @@ The files are a Parquet folder of two parts:
 
 vocabulary  one row (rank, token, n) for each token id in the corpus; rank 0 is
             the most frequent one
-documents   one row for each document in ascending doc_id order: position,
+documents   one row for each document in ascending doc_id order, or in the order
+            that the documents were given in: position,
             doc_id, n_tokens, control, data
 
 A document's ids are stored as ranks. A rank takes one to four bytes in `data`,
@@ -142,7 +143,10 @@ def encoder(path: str) -> Encoder:
 
 
 def token_ids(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, ids) of every document, the end id included; ids are little-endian 16-bit or 32-bit integers."""
+    """(doc_id, ids, place) of every document, the end id included; ids are little-endian 16-bit or 32-bit integers.
+
+    place grows with the order of the documents.
+    """
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     width = id_type(vocabulary)
 
@@ -151,9 +155,10 @@ def token_ids(documents: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = [np.frombuffer(b + end, "<u4").astype(width).tobytes() for b in map(encode, texts)]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), batch.column(2)], ["doc_id", "ids", "place"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    return documents.select("doc_id", "text", F.monotonically_increasing_id().alias("place")).mapInArrow(
+        run, "doc_id long, ids binary, place long")
 
 
 def id_type(vocabulary: str) -> str:
@@ -179,12 +184,13 @@ def ranked_vocabulary(ids: DataFrame, width: str) -> np.ndarray:
     return rows[np.lexsort((rows[:, 0], -rows[:, 1]))]
 
 
-def write_tokens(documents: DataFrame, path: str, vocabulary: str) -> None:
+def write_tokens(documents: DataFrame, path: str, vocabulary: str, in_order: bool = False) -> None:
     """Encode all documents and write the two parts of the format described above.
 
     Null texts count as empty: such a document holds the end id only. Rows
-    without doc_id come first; repeated rows are kept and follow each other. An
-    empty table gives files without rows.
+    without doc_id come first; repeated rows are kept and follow each other.
+    With in_order, all rows stay in the order of the table instead, such as a
+    random one. An empty table gives files without rows.
     """
     spark, width = documents.sparkSession, id_type(vocabulary)
     ids = stored(token_ids(documents, vocabulary), "token-ids")
@@ -197,11 +203,12 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: str) -> None:
             found = [np.frombuffer(row.as_py(), width) for row in batch.column(1)]
             packed = [pack(ranks[f]) for f in found]
             yield pa.record_batch([batch.column(0), pa.array([len(f) for f in found], pa.int64()),
-                                   pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
-                                  ["doc_id", "n_tokens", "control", "data"])
+                                   pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary()),
+                                   batch.column(2)], ["doc_id", "n_tokens", "control", "data", "place"])
 
-    coded = ids.mapInArrow(run, "doc_id long, n_tokens long, control binary, data binary")
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
+    coded = ids.mapInArrow(run, "doc_id long, n_tokens long, control binary, data binary, place long")
+    order = ["place"] if in_order else ["doc_id", "n_tokens", "data"]
+    ordered = coded.repartitionByRange(order[0]).sortWithinPartitions(*order).drop("place")
     ordered.select(F.monotonically_increasing_id().alias("position"), "*").write.option(
         "compression", "zstd").parquet(f"{path}/documents")
     table = pa.table({"rank": np.arange(len(ranked)), "token": ranked[:, 0], "n": ranked[:, 1]})
@@ -242,10 +249,13 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(files, "file").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
 
 
-def encode_corpus(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Write the documents as token files in the shared folder, and return their digests read from there."""
+def encode_corpus(documents: DataFrame, vocabulary: str | None = None, in_order: bool = False) -> DataFrame:
+    """Write the documents as token files in the shared folder, and return their digests read from there.
+
+    in_order keeps the order of the documents, see write_tokens.
+    """
     path = shared_path(documents.sparkSession, "tokens")
-    write_tokens(documents, path, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    write_tokens(documents, path, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), in_order)
     return token_digests(documents.sparkSession, path)
 
 

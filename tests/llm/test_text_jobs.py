@@ -48,6 +48,13 @@ def test_token_files_give_back_all_ids(spark, rows, scratch):
     assert digests == {(int(s), len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for s, (_, ids) in zip(starts, got)}
 
 
+def test_token_files_keep_a_given_order(spark, rows, scratch):
+    shuffled = [*rows, *rows]
+    random.Random(8).shuffle(shuffled)
+    tokens.write_tokens(table(spark, shuffled), scratch, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), in_order=True)
+    assert [r.doc_id for r in tokens.read_tokens(spark, scratch).orderBy("position").collect()] == [i for i, _, _ in shuffled]
+
+
 def test_ranks_of_every_length_survive_packing():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7])
     for n in range(len(ranks) + 1):
