@@ -19,12 +19,10 @@ above them.
 
 from __future__ import annotations
 
-import contextlib
 import functools
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +30,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from shoplens.llm.tables import read_table, shared_path, stored
 
@@ -65,81 +62,87 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return (padded[starts[:, None] + PLACES[groups]] * PRESENT[groups]).view("<u4").ravel()[:n]
 
 
-class Pieces(dict):
-    """The ids of pieces of text, each encoded when it is first asked for.
-
-    A piece stands for itself after a space, or, if it has one in front, at the
-    start of a text. Letters with marks behind them are what pre-tokenizing
-    leaves of most pieces, so these go straight to the vocabulary's merges.
-    Pieces that white space ends have no ids of their own (KeyError).
-    """
-
-    LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
-    SIMPLE = re.compile(f"([{LETTERS}]+)([]!#$%&()*+,./:;=?@_-]{0,3})")
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self.tokenizer, self.merges = tokenizer, tokenizer.model
-        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.space = as_bytes(" ")[0][0]
-        self.byte_letters = {c: as_bytes(chr(c))[0][0] for c in range(0xC0, 0x250)}
-        self.marks = {"": b""}
-
-    def merged(self, text: str) -> bytes:
-        return array("I", [t.id for t in self.merges.tokenize(text)]).tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if simple := self.SIMPLE.fullmatch(piece):
-            word, marks = simple.groups()
-            if marks not in self.marks:
-                self.marks[marks] = self.merged(marks)
-            ids = self.merged(self.space + (word if word.isascii() else word.translate(self.byte_letters))) + self.marks[marks]
-        elif piece != " " and (not piece or piece[-1].isspace()):
-            raise KeyError(piece)
-        else:
-            text = piece[1:] if piece[:1] == " " else f" {piece}"
-            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        self[piece] = ids
-        return ids
+# White space before a space; the space then doesn't belong to what follows it.
+DOUBLE_SPACE = re.compile(r"\s ")
+AFTER_WORD = re.compile(r"(?<=\S) ")
 
 
 class Encoder:
     """Token ids of whole texts, by the tokenizers library.
 
     A byte-level BPE vocabulary never joins a word with the space after it. So
-    a text may be cut before each single space, and the ids of its pieces, put
-    together, are those of the text. Most pieces come again and again; their
-    ids are kept. Where the cut isn't safe (white space before a space or at the
-    end, or another kind of vocabulary) the text is encoded in one go.
+    a text may be cut at each space that follows a word, and the ids of its
+    pieces, put together, are those of the text. Most pieces come again and
+    again, so their ids are kept; the new ones of many texts are encoded in one
+    go and told apart by their length in bytes. With other kinds of vocabulary
+    each text is encoded as it is. plain takes the names of special tokens
+    within texts for ordinary text.
     """
 
+    # Pieces of a generation: the last one and the one before are kept. Longer pieces hardly come again.
     KEPT = 400_000
+    LONGEST = 64
+    AT_ONCE = 10_000
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, plain: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.width = Tokenizer.from_file(path), id_type(path)
+        self.tokenizer.encode_special_tokens = plain
         made = json.loads(self.tokenizer.to_str())
         cut = made["pre_tokenizer"] or {}
         self.by_piece = (
             (cut.get("type"), cut.get("add_prefix_space"), cut.get("use_regex"), made["normalizer"])
-            == ("ByteLevel", False, True, None) and all("<" in t["content"] for t in made["added_tokens"]))
-        self.known = Pieces(self.tokenizer)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
+            == ("ByteLevel", False, True, None) and not any(" " in t["content"] for t in made["added_tokens"]))
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.sizes[i] = len(token)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, encoded as it is."""
+        return [np.array(e.ids, self.width).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: set[str]) -> None:
+        """Put the ids of each piece, with a space in front, among the known ones."""
         if len(self.known) > self.KEPT:
-            self.known.clear()
-        if self.by_piece:
-            first, *others = text.split(" ")
-            with contextlib.suppress(KeyError):
-                return self.known[f" {first}"] + b"".join([self.known[piece] for piece in others])
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            self.older, self.known = self.known, {}
+        new = pieces - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update([(p, self.older[p]) for p in again])
+        new -= again
+        # White space at the end of a piece would join the space of the next one.
+        odd = [p for p in new if not p or p != p.strip()]
+        self.known.update(zip(odd, self.whole([f" {p}" for p in odd])))
+        plain = [*new.difference(odd)]
+        for i in range(0, len(plain), self.AT_ONCE):
+            part = plain[i:i + self.AT_ONCE]
+            text = f" {' '.join(part)}"
+            ids = self.whole([text])[0]
+            ends = np.cumsum(self.sizes[np.frombuffer(ids, self.width)])
+            lengths = [*map(len, part)] if text.isascii() else [len(p.encode()) for p in part]
+            stops = (np.searchsorted(ends, np.cumsum(np.array(lengths) + 1)) + 1) * np.dtype(self.width).itemsize
+            self.known.update(zip(part, map(ids.__getitem__, map(slice, [0, *stops.tolist()], stops.tolist()))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian integers of the width that the vocabulary needs."""
+        if not self.by_piece:
+            return self.whole(texts)
+        cut = [AFTER_WORD.split(t) if DOUBLE_SPACE.search(t) else t.split(" ") for t in texts]
+        starts = self.whole([pieces.pop(0) for pieces in cut])
+        pieces = set().union(*cut)
+        self.learn(pieces)
+        found = [start + b"".join(map(self.known.__getitem__, pieces)) for start, pieces in zip(starts, cut)]
+        for piece in pieces:
+            if len(piece) > self.LONGEST:
+                del self.known[piece]
+        return found
 
 
 @functools.cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """This process's encoder of a vocabulary file; what it has learnt serves all tasks of the process."""
-    return Encoder(path)
+    return Encoder(path, plain)
 
 
 def token_ids(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -147,14 +150,12 @@ def token_ids(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     place grows with the order of the documents.
     """
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-    width = id_type(vocabulary)
+    end = np.array([END_OF_DOCUMENT], id_type(vocabulary)).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            ids = [np.frombuffer(b + end, "<u4").astype(width).tobytes() for b in map(encode, texts)]
+            ids = [found + end for found in encode([t or "" for t in batch.column(1).to_pylist()])]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), batch.column(2)], ["doc_id", "ids", "place"])
 
     return documents.select("doc_id", "text", F.monotonically_increasing_id().alias("place")).mapInArrow(
@@ -203,13 +204,14 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: str, in_order: boo
             found = [np.frombuffer(row.as_py(), width) for row in batch.column(1)]
             packed = [pack(ranks[f]) for f in found]
             yield pa.record_batch([batch.column(0), pa.array([len(f) for f in found], pa.int64()),
-                                   pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary()),
-                                   batch.column(2)], ["doc_id", "n_tokens", "control", "data", "place"])
-
-    coded = ids.mapInArrow(run, "doc_id long, n_tokens long, control binary, data binary, place long")
-    order = ["place"] if in_order else ["doc_id", "n_tokens", "data"]
-    ordered = coded.repartitionByRange(order[0]).sortWithinPartitions(*order).drop("place")
-    ordered.select(F.monotonically_increasing_id().alias("position"), "*").write.option(
+                                   pa.array([c for c, _ in packed], pa.binary()), pa.array([d for _, d in packed], pa.binary())],
+                                  ["doc_id", "n_tokens", "control", "data"])
+
+    # Ids are packed after sorting: finding the ranges to sort by then reads no ids.
+    order = ["place"] if in_order else ["doc_id", "ids"]
+    ordered = ids.repartitionByRange(order[0]).sortWithinPartitions(*order)
+    coded = ordered.mapInArrow(run, "doc_id long, n_tokens long, control binary, data binary")
+    coded.select(F.monotonically_increasing_id().alias("position"), "*").write.option(
         "compression", "zstd").parquet(f"{path}/documents")
     table = pa.table({"rank": np.arange(len(ranked)), "token": ranked[:, 0], "n": ranked[:, 1]})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/vocabulary")
