@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shoplens.llm.tables import read_table, stored
-from shoplens.llm.tokens import encoder
+from shoplens.llm.tokens import Encoder, encoder
 
 # Pairs of ids whose counts every task gets, at most. So many pairs can have more than this part of all rows.
 COMMON = 1_000_000
@@ -34,12 +34,31 @@ COMMON = 1_000_000
 ROWS_AT_ONCE = 4_000_000
 
 
+class PieceEncoder(Encoder):
+    """Ids of a vocabulary of pieces, none of which goes on over a space after a word. Texts start with a space."""
+
+    def __init__(self, model: SentencePieceProcessor, table: list[bytes]) -> None:
+        self.model, self.table = model, table
+        self.width, self.sizes = "<u2" if len(table) <= 1 << 16 else "<u4", np.array([*map(len, table)])
+        self.by_piece = not any("▁" in model.id_to_piece(i).lstrip("▁") for i in range(len(table)))
+        self.space = model.piece_to_id("▁")
+        self.known, self.older = {}, {}
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        # The model puts a space in front itself, but not of nothing.
+        found = self.model.encode([t[1:] for t in texts], num_threads=1)
+        return [np.array([self.space] if t == " " else ids, self.width).tobytes() for t, ids in zip(texts, found)]
+
+    def gives_back(self, text: str, ids: bytes) -> bool:
+        return b"".join(map(self.table.__getitem__, np.frombuffer(ids, self.width).tolist())) == text.encode()
+
+
 class Vocabularies:
     """A byte-level vocabulary (A) and one of pieces (B), with the bytes of every id and each A id's partner in B."""
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
         self.first = encoder(byte_path, plain=True)
-        self.second = SentencePieceProcessor(model_file=piece_path)
+        model = SentencePieceProcessor(model_file=piece_path)
         # Byte-level tokens spell visible characters as themselves and all other bytes, in order, from U+0100 on.
         visible = [b for b in range(0x21, 0x100) if chr(b).isprintable()]
         letters = {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(sorted(set(range(0x100)) - set(visible)))}
@@ -47,10 +66,10 @@ class Vocabularies:
         self.first_bytes = [b""] * (max(ids.values()) + 1)
         for token, i in ids.items():
             self.first_bytes[i] = bytes(letters[c] for c in token)
-        model = self.second
         self.second_bytes = [
             bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
             for i in range(model.get_piece_size())]
+        self.second = PieceEncoder(model, self.second_bytes)
         # Where several B ids have the same bytes the first whole piece is the partner.
         same = {b: i for i, b in reversed([*enumerate(self.second_bytes)]) if model.is_byte(i)}
         same |= {b: i for i, b in reversed([*enumerate(self.second_bytes)])
@@ -59,19 +78,16 @@ class Vocabularies:
         self.sizes = tuple(np.array([*map(len, table)]) for table in (self.first_bytes, self.second_bytes))
         self.digits = tuple(decimal(len(table)) for table in (self.first_bytes, self.second_bytes))
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    def encode(self, texts: list[str]) -> list[list[np.ndarray]]:
         """A and B ids of each text with a space in front; none if the ids don't give back its bytes."""
-        a = [np.frombuffer(ids, self.first.width) for ids in self.first.encode([f" {t}" for t in texts])]
-        b = self.second.encode(texts, num_threads=1)
-        none = np.zeros(0, np.int64)
-        for i, text in enumerate(texts):
-            whole = f" {text}".encode()
-            if text and all(b"".join(map(table.__getitem__, ids)) == whole
-                            for table, ids in ((self.first_bytes, a[i].tolist()), (self.second_bytes, b[i]))):
-                a[i], b[i] = a[i].astype(np.int64), np.array(b[i], np.int64)
-            else:
-                a[i] = b[i] = none
-        return a, b
+        spaced = [f" {t}" if t else "" for t in texts]
+        a, b = ([np.frombuffer(ids, side.width).astype(np.int64) for ids in side.encode(spaced)] for side in (self.first, self.second))
+        # Byte-level ids that are put together from pieces lose nothing.
+        checked = [(self.second_bytes, b)] if self.first.by_piece else [(self.first_bytes, a), (self.second_bytes, b)]
+        for i, text in enumerate(spaced):
+            if any(b"".join(map(table.__getitem__, ids[i].tolist())) != text.encode() for table, ids in checked):
+                a[i] = b[i] = np.zeros(0, np.int64)
+        return [a, b]
 
 
 def decimal(n: int) -> np.ndarray:

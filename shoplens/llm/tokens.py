@@ -117,12 +117,22 @@ class Encoder:
         plain = [*new.difference(odd)]
         for i in range(0, len(plain), self.AT_ONCE):
             part = plain[i:i + self.AT_ONCE]
-            text = f" {' '.join(part)}"
-            ids = self.whole([text])[0]
-            ends = np.cumsum(self.sizes[np.frombuffer(ids, self.width)])
-            lengths = [*map(len, part)] if text.isascii() else [len(p.encode()) for p in part]
-            stops = (np.searchsorted(ends, np.cumsum(np.array(lengths) + 1)) + 1) * np.dtype(self.width).itemsize
-            self.known.update(zip(part, map(ids.__getitem__, map(slice, [0, *stops.tolist()], stops.tolist()))))
+            self.known.update(zip(part, self.together(part)))
+
+    def gives_back(self, text: str, ids: bytes) -> bool:
+        """Whether the bytes of the ids are those of the text, so that lengths tell where a piece ends."""
+        return True
+
+    def together(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece with a space in front, from encoding all of them as one text."""
+        text = f" {' '.join(pieces)}"
+        ids = self.whole([text])[0]
+        if not self.gives_back(text, ids):
+            return self.whole([f" {p}" for p in pieces])
+        ends = np.cumsum(self.sizes[np.frombuffer(ids, self.width)])
+        lengths = [*map(len, pieces)] if text.isascii() else [len(p.encode()) for p in pieces]
+        stops = (np.searchsorted(ends, np.cumsum(np.array(lengths) + 1)) + 1) * np.dtype(self.width).itemsize
+        return [ids[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers of the width that the vocabulary needs."""
