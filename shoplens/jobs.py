@@ -3,7 +3,9 @@
 The export folder holds one Parquet table per raw export (raw_customers,
 raw_orders, raw_order_items, raw_products, loaded_edges). Jobs that store
 results write them under the session's warehouse folder and return what
-they stored, read back.
+they stored, read back. The four clean tables are kept in the session's catalog
+under their names, and every job that cleans, streams or merges such rows
+changes the same table.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from shoplens.operators import analytics, approximate, arrivals, cleaning, graph
 from shoplens.streaming import jobs as streaming
 from shoplens.plans import incremental, modeling, refresh
 from shoplens.plans.graph_store import GraphStore
+from shoplens.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS
 from shoplens.session import checkpoint_dir, prepare, store_root
 from shoplens.sources.documents import read_documents, write_documents
 from shoplens.sources.edges import read_edges, write_edges
 from shoplens.sources.raw import read_raw, table_path
-from shoplens.sources.tables import Warehouse
+from shoplens.sources.tables import NamedTable, Warehouse
 
 log = logging.getLogger("shoplens")
 
@@ -297,49 +300,38 @@ def _wh(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
     return Warehouse(store_root(spark, data_dir, job))
 
 
-def _clean_and_store(spark, data_dir, job, raw_table, cleaner, match_headers, report):
-    wh = _wh(spark, data_dir, job)
-    wh.save(cleaner(read_raw(spark, data_dir, raw_table, match_headers=match_headers)), job)
-    stored = wh.load(spark, job)
-    for row in report(stored).collect():
-        log.info("%s audit: %s", job, row.asDict())
-    return stored
+def _clean_and_store(spark, data_dir, name, report):
+    table = refresh.store_clean_table(spark, data_dir, name)
+    for row in report(table).collect():
+        log.info("%s audit: %s", name, row.asDict())
+    return table
 
 
 @job
 def clean_customers(spark, data_dir):
-    """Clean and store the customer table; reports rows with no readable registration date."""
+    """Clean the customer export and store it as table clean_customers; reports rows with no readable registration date."""
     return _clean_and_store(
-        spark, data_dir, "clean_customers", "raw_customers", cleaning.clean_customers, False,
-        lambda df: df.agg(F.count_if(F.col("registration_date").isNull()).alias("null_registration_date")),
-    )
+        spark, data_dir, "clean_customers",
+        lambda df: df.agg(F.count_if(F.col("registration_date").isNull()).alias("null_registration_date")))
 
 
 @job
 def clean_orders(spark, data_dir):
-    """Clean and store the order table; reports rows with a negative total."""
+    """Clean the order export and store it as table clean_orders; reports rows with a negative total."""
     return _clean_and_store(
-        spark, data_dir, "clean_orders", "raw_orders", cleaning.clean_orders, False,
-        lambda df: df.agg(F.count_if(F.col("total_amount") < 0).alias("negative_total_amount")),
-    )
+        spark, data_dir, "clean_orders", lambda df: df.agg(F.count_if(F.col("total_amount") < 0).alias("negative_total_amount")))
 
 
 @job
 def clean_order_items(spark, data_dir):
-    """Clean and store the order-line table; reports the null count of every column."""
-    return _clean_and_store(
-        spark, data_dir, "clean_order_items", "raw_order_items", cleaning.clean_order_items, True,
-        lambda df: quality.null_counts(df, "clean_order_items"),
-    )
+    """Clean the order lines and store them as table clean_order_items; reports the null count of every column."""
+    return _clean_and_store(spark, data_dir, "clean_order_items", lambda df: quality.null_counts(df, "clean_order_items"))
 
 
 @job
 def clean_products(spark, data_dir):
-    """Clean and store the product table; reports the null count of every column."""
-    return _clean_and_store(
-        spark, data_dir, "clean_products", "raw_products", cleaning.clean_products, True,
-        lambda df: quality.null_counts(df, "clean_products"),
-    )
+    """Clean the product catalog and store it as table clean_products; reports the null count of every column."""
+    return _clean_and_store(spark, data_dir, "clean_products", lambda df: quality.null_counts(df, "clean_products"))
 
 
 @job
@@ -487,22 +479,26 @@ def _sales_stream(spark, data_dir):
     return streaming.sales_stream(lines, customers, orders, products)
 
 
+def _stream_to_table(spark, data_dir, name, raw_table, schema, clean, key):
+    """Progress belongs to one load of the table: when another job loads it anew, the stream starts over and adds what is missing."""
+    table = NamedTable(spark, name, data_dir)
+    table.create_if_missing(schema)
+    checkpoint = _wh(spark, data_dir, f"streaming_{name}").path(f"checkpoint-{table.load_id()}")
+    streaming.clean_table_stream(streaming.export_stream(spark, data_dir, raw_table), clean, key, table, checkpoint).awaitTermination()
+    return table.read()
+
+
 @job
 def streaming_clean_orders(spark, data_dir):
-    """Clean the order export as a stream into a table with one row per order_id."""
-    wh, out, ck = _stream_paths(spark, data_dir, "streaming_clean_orders")
-    raw = streaming.export_stream(spark, data_dir, "raw_orders")
-    streaming.clean_orders_stream(raw, out, ck).awaitTermination()
-    return spark.read.parquet(out)
+    """Clean the order export as a stream into table clean_orders, one row per order_id."""
+    return _stream_to_table(spark, data_dir, "clean_orders", "raw_orders", CLEAN_ORDERS, cleaning.clean_orders, "order_id")
 
 
 @job
 def streaming_clean_customers(spark, data_dir):
-    """Clean the customer export as a stream into a table with one row per customer_id."""
-    wh, out, ck = _stream_paths(spark, data_dir, "streaming_clean_customers")
-    raw = streaming.export_stream(spark, data_dir, "raw_customers")
-    streaming.clean_customers_stream(raw, out, ck).awaitTermination()
-    return spark.read.parquet(out)
+    """Clean the customer export as a stream into table clean_customers, one row per customer_id."""
+    return _stream_to_table(
+        spark, data_dir, "clean_customers", "raw_customers", CLEAN_CUSTOMERS, cleaning.clean_customers, "customer_id")
 
 
 @job
@@ -550,20 +546,18 @@ def streaming_order_documents(spark, data_dir):
 
 @job
 def upsert_clean_customers(spark, data_dir):
-    """Merge the customer export, as one batch, into the stored clean customer table."""
-    wh = _wh(spark, data_dir, "upsert_clean_customers")
-    table = incremental.customer_table(wh.path("clean_customers"))
-    incremental.upsert_customers(spark, table, read_raw(spark, data_dir, "raw_customers"))
-    return table.current(spark)
+    """Merge the customer export, as one batch, into table clean_customers."""
+    table = NamedTable(spark, "clean_customers", data_dir)
+    incremental.upsert_customers(table, read_raw(spark, data_dir, "raw_customers"))
+    return table.read()
 
 
 @job
 def upsert_clean_orders(spark, data_dir):
-    """Merge the order export, as one batch, into the stored clean order table."""
-    wh = _wh(spark, data_dir, "upsert_clean_orders")
-    table = incremental.order_table(wh.path("clean_orders"))
-    incremental.upsert_orders(spark, table, read_raw(spark, data_dir, "raw_orders"))
-    return table.current(spark)
+    """Merge the order export, as one batch, into table clean_orders."""
+    table = NamedTable(spark, "clean_orders", data_dir)
+    incremental.upsert_orders(table, read_raw(spark, data_dir, "raw_orders"))
+    return table.read()
 
 
 # ---- approximate and learned --------------------------------------------

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, graph, quality
 from shoplens.plans import modeling
-from shoplens.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS
 from shoplens.sources.documents import read_documents, write_documents
 from shoplens.sources.edges import write_edges
 from shoplens.sources.raw import read_raw
-from shoplens.sources.tables import Warehouse
+from shoplens.sources.tables import NamedTable, Warehouse
 
 log = logging.getLogger("shoplens")
 
@@ -33,22 +32,27 @@ class RefreshResult:
     audit: DataFrame
 
 
-def store_clean_tables(spark: SparkSession, data_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
-    """Clean the four raw exports and store them, replacing previous versions."""
-    wh.save(cleaning.clean_customers(read_raw(spark, data_dir, "raw_customers")), "clean_customers")
-    wh.save(cleaning.clean_orders(read_raw(spark, data_dir, "raw_orders")), "clean_orders")
-    wh.save(cleaning.clean_order_items(read_raw(spark, data_dir, "raw_order_items", match_headers=True)), "clean_order_items")
-    wh.save(cleaning.clean_products(read_raw(spark, data_dir, "raw_products", match_headers=True)), "clean_products")
-    return load_clean_tables(spark, wh)
+# By table: its export, whether the export's headers need matching, and the function that cleans it.
+CLEAN_TABLES = {
+    "clean_customers": ("raw_customers", False, cleaning.clean_customers),
+    "clean_orders": ("raw_orders", False, cleaning.clean_orders),
+    "clean_order_items": ("raw_order_items", True, cleaning.clean_order_items),
+    "clean_products": ("raw_products", True, cleaning.clean_products),
+}
 
 
-def load_clean_tables(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "customers": wh.load(spark, "clean_customers", CLEAN_CUSTOMERS),
-        "orders": wh.load(spark, "clean_orders", CLEAN_ORDERS),
-        "items": wh.load(spark, "clean_order_items"),
-        "products": wh.load(spark, "clean_products"),
-    }
+def store_clean_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Clean one raw export and store it as the table of that name, replacing any previous version."""
+    export, match_headers, clean = CLEAN_TABLES[name]
+    table = NamedTable(spark, name, data_dir)
+    table.replace(clean(read_raw(spark, data_dir, export, match_headers=match_headers)))
+    return table.read()
+
+
+def stored_clean_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four clean tables by name; those that aren't stored yet are stored first."""
+    return {name: NamedTable(spark, name, data_dir).read() if NamedTable(spark, name, data_dir).exists()
+            else store_clean_table(spark, data_dir, name) for name in CLEAN_TABLES}
 
 
 def full_refresh(spark: SparkSession, data_dir: str, root: str, documents_format: str = "parquet") -> RefreshResult:
@@ -58,8 +62,9 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str, documents_format
     same contents, and a run stopped part-way is repaired by running again.
     """
     wh = Warehouse(root)
-    t = store_clean_tables(spark, data_dir, wh)
-    fact = modeling.sales_fact(t["customers"], t["orders"], t["items"], t["products"])
+    clean = {name: store_clean_table(spark, data_dir, name) for name in CLEAN_TABLES}
+    customers, orders, items, products = clean.values()
+    fact = modeling.sales_fact(customers, orders, items, products)
     # The fact feeds two outputs; store it once instead of joining twice.
     wh.save(fact, "sales_fact")
     fact = wh.load(spark, "sales_fact")
@@ -67,10 +72,7 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str, documents_format
     write_edges(graph.purchase_edges(fact), wh.path("purchase_edges"))
 
     stored = {
-        "clean_customers": wh.load(spark, "clean_customers"),
-        "clean_orders": wh.load(spark, "clean_orders"),
-        "clean_order_items": wh.load(spark, "clean_order_items"),
-        "clean_products": wh.load(spark, "clean_products"),
+        **clean,
         "order_documents": read_documents(spark, wh.path("order_documents"), documents_format),
         "purchase_edges": spark.read.option("header", True).csv(wh.path("purchase_edges")),
     }
@@ -79,7 +81,7 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str, documents_format
         [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
          for name, df in stored.items()],
     )
-    audit = quality.data_quality_audit(t["customers"], t["orders"], t["items"], t["products"], fact)
+    audit = quality.data_quality_audit(customers, orders, items, products, fact)
     for row in audit.collect():
         log.info("audit %s.%s = %d", row.dataset, row.check_name, row.violations)
     return RefreshResult(row_counts=counts, audit=audit)

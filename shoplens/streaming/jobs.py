@@ -10,6 +10,8 @@ lives as long as the query; on a cluster use the RocksDB state store.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,7 @@ from shoplens.schemas import ORDER_DOCUMENT, RAW_TABLES
 from shoplens.session import is_folder
 from shoplens.sources.keyed import KeyedTable
 from shoplens.sources.raw import conform, normalize_headers, table_path
+from shoplens.sources.tables import NamedTable
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
@@ -58,23 +61,17 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def clean_orders_stream(raw_orders: DataFrame, table_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keep one cleaned row per order_id across all arrivals, appended to a table.
+def clean_table_stream(raw: DataFrame, clean: Callable[[DataFrame], DataFrame], key: str, table: NamedTable, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Clean each batch and append the rows whose keys the table doesn't hold yet.
 
-    The first arriving copy of a key is kept; a later copy never adds a row.
+    The first arriving copy of a key is kept; a later copy never adds a row,
+    nor does a batch that is replayed after a failure.
     """
-    cleaned = cleaning.normalize_orders(raw_orders).dropDuplicates(["order_id"])
-    writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", table_path)
-    return _run(writer, available_now)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add_absent(clean(batch), key)
 
-
-def clean_customers_stream(raw_customers: DataFrame, table_path: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep one cleaned row per customer_id across all arrivals, appended to a table."""
-    cleaned = cleaning.normalize_customers(raw_customers).dropDuplicates(["customer_id"])
-    writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", table_path)
-    return _run(writer, available_now)
+    return _run(raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), available_now)
 
 
 def sales_stream(raw_items: DataFrame, customers: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from shoplens.plans import incremental, modeling
 from shoplens.plans.graph_store import GraphStore
 from shoplens.sources.keyed import KeyedTable
 from shoplens.sources.raw import read_raw
+from shoplens.sources.tables import NamedTable
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -26,10 +27,10 @@ def test_keyed_table_versions(spark, scratch):
 
 def test_upserts_in_batches_match_one_clean(spark, small_dir, scratch):
     raw = read_raw(spark, small_dir, "raw_orders")
-    table = incremental.order_table(scratch + "/orders")
+    table = NamedTable(spark, "upserted_orders", scratch)
     for batch in raw.randomSplit([1.0, 1.0, 1.0], seed=3):
-        incremental.upsert_orders(spark, table, batch)
-    stored = table.current(spark)
+        incremental.upsert_orders(table, batch)
+    stored = table.read()
     expected_keys = cleaning.clean_orders(raw).select("order_id")
     assert_same_rows(rows_of_spark(stored.select("order_id")), rows_of_spark(expected_keys))
     # Every stored row is the cleaned form of one raw row of its key.
@@ -39,19 +40,19 @@ def test_upserts_in_batches_match_one_clean(spark, small_dir, scratch):
     # Merging the last batch again changes nothing.
     before = rows_of_spark(stored)
     last = raw.randomSplit([1.0, 1.0, 1.0], seed=3)[2]
-    incremental.upsert_orders(spark, table, last)
-    assert_same_rows(rows_of_spark(table.current(spark)), before)
+    incremental.upsert_orders(table, last)
+    assert_same_rows(rows_of_spark(table.read()), before)
 
 
 def test_customer_upsert_replaces_known_ids(spark, scratch):
     # Names and addresses are made up for the test.
     schema = "customer_id bigint, first_name string, last_name string, email string, country string, registration_date string"
-    table = incremental.customer_table(scratch + "/customers")
-    incremental.upsert_customers(spark, table, spark.createDataFrame(
+    table = NamedTable(spark, "upserted_customers", scratch)
+    incremental.upsert_customers(table, spark.createDataFrame(
         [(1, "A", "B", "X@Y.COM", "sweden", "2024-01-05"), (2, "C", "D", None, "norway", "bad")], schema))
-    incremental.upsert_customers(spark, table, spark.createDataFrame(
+    incremental.upsert_customers(table, spark.createDataFrame(
         [(1, "A", "B", "new@y.com", "SWEDEN", "05/01/2024"), (None, "E", "F", None, None, None)], schema))
-    got = {r.customer_id: r for r in table.current(spark).collect()}
+    got = {r.customer_id: r for r in table.read().collect()}
     assert sorted(got) == [1, 2]
     assert got[1].email == "new@y.com" and str(got[1].registration_date) == "2024-01-05"
     assert got[2].registration_date is None

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shoplens.operators import analytics, cleaning, graph
 from shoplens.plans import modeling
 from shoplens.plans.graph_store import GraphStore
+from shoplens.schemas import CLEAN_ORDERS
 from shoplens.sources.raw import read_raw
+from shoplens.sources.tables import NamedTable
 from shoplens.streaming import jobs as streaming
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -39,15 +41,21 @@ def test_clean_orders_stream_keeps_one_row_per_key_across_batches_and_restarts(s
     # Every row twice, so copies of a key certainly arrive in different batches.
     doubled = raw.unionByName(raw)
     staging = arrive(spark, doubled, scratch + "/orders", 6)
-    out, ck = scratch + "/clean_orders", scratch + "/ck"
-    q = streaming.clean_orders_stream(stream_of(spark, staging, "raw_orders"), out, ck)
-    q.awaitTermination()
-    assert q.lastProgress is not None
-    first = spark.read.parquet(out)
-    # A restart with nothing new adds nothing.
-    streaming.clean_orders_stream(stream_of(spark, staging, "raw_orders"), out, ck).awaitTermination()
-    stored = spark.read.parquet(out)
-    assert stored.count() == first.count()
+    table, ck = NamedTable(spark, "streamed_orders", scratch), scratch + "/ck"
+    table.create_if_missing(CLEAN_ORDERS)
+
+    def run(checkpoint):
+        q = streaming.clean_table_stream(stream_of(spark, staging, "raw_orders"), cleaning.clean_orders, "order_id", table, checkpoint)
+        q.awaitTermination()
+        return q
+
+    assert run(ck).lastProgress is not None
+    first = table.read().count()
+    # A restart with nothing new adds nothing, and neither do replayed batches.
+    run(ck)
+    run(ck + "2")
+    stored = table.read()
+    assert stored.count() == first
     keys = stored.groupBy("order_id").count()
     assert keys.where("count > 1").count() == 0
     expected_keys = cleaning.clean_orders(raw).select("order_id")
