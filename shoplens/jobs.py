@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import analytics, approximate, arrivals, cleaning, graph, learned, quality, segments
+from shoplens.operators import analytics, approximate, arrivals, backtest, cleaning, communities, graph, learned, quality, segments
 from shoplens.streaming import jobs as streaming
-from shoplens.plans import incremental, modeling, refresh
+from shoplens.plans import incremental, modeling, publish, refresh
 from shoplens.plans.graph_store import GraphStore
 from shoplens.schemas import CLEAN_CUSTOMERS, CLEAN_ORDERS
 from shoplens.session import checkpoint_dir, prepare, store_root
@@ -287,6 +287,18 @@ def customer_recommendations(spark, data_dir):
     return graph.customer_recommendations(edges, 10, graph.product_pair_buyers(edges).checkpoint())
 
 
+@job
+def recommendation_backtest(spark, data_dir):
+    """How often path recommendations and plain popularity foresee what customers newly bought from 2025 on."""
+    return backtest.recommendation_backtest(fact_from_raw(spark, data_dir), "2025-01-01")
+
+
+@job
+def product_communities(spark, data_dir):
+    """Groups of products that the same customers tend to buy."""
+    return communities.product_communities(stored_edges(spark, data_dir))
+
+
 @job
 def purchase_graph_components(spark, data_dir):
     """Connected component of every vertex of the purchase graph."""
@@ -386,6 +398,16 @@ def graph_vertices(spark, data_dir):
     return _merged_graph(spark, data_dir, "graph_vertices").vertices(spark)
 
 
+@job
+def publish_stores(spark, data_dir):
+    """Bring the stored documents and purchase graph up to date with the clean tables; one row of changes for each."""
+    wh = _wh(spark, data_dir, "publish_stores")
+    loaded = spark.read.parquet(table_path(data_dir, "stored_documents"))
+    return publish.publish_stores(
+        spark, [*refresh.stored_clean_tables(spark, data_dir).values()], streaming.document_collection(wh.path("documents")),
+        GraphStore(wh.path("graph")), wh, loaded, read_raw(spark, data_dir, "loaded_edges"))
+
+
 @job
 def full_refresh(spark, data_dir):
     """Run the whole batch flow; one row per stored dataset with its row count."""

@@ -19,12 +19,14 @@ or customers, and one hub vertex takes part in most of the work:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.components import connected_components
 from shoplens.operators.ranking import mirror_pairs, top_k, top_k_per_group
+from shoplens.session import checkpoint_dir
 
 RELATIONSHIP = "BOUGHT"
 
@@ -93,13 +95,17 @@ def shared_neighbor_counts(edges: DataFrame, via: str, member: str, first: str,
     of their own, so a hub is spread over many tasks. Each unordered pair is
     formed once, counted before and after a shuffle on the pair, and mirrored.
     """
-    blocks = edges.groupBy(via).agg(F.ceil(F.count("*") / block).cast("int").alias("_blocks"))
+    members = edges.groupBy(via).agg(F.count("*").alias("_n"))
+    blocks = members.select(via, F.ceil(F.col("_n") / block).cast("int").alias("_blocks"))
+    # Edges are few bytes but many pairs, so the number of tasks goes by the pairs.
+    tasks = tiles_for(edges.sparkSession, members.agg(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0)
     dealt = edges.join(blocks, via).select(
         F.col(via).alias("_via"), F.col(member).alias("_m"), "_blocks",
         F.pmod(F.xxhash64(member), "_blocks").cast("int").alias("_own"))
     a = dealt.select("_via", F.col("_m").alias("_a"), F.col("_own").alias("_i"), numbers(F.col("_own"), F.col("_blocks") - 1).alias("_j"))
     b = dealt.select("_via", F.col("_m").alias("_b"), numbers(0, F.col("_own")).alias("_i"), F.col("_own").alias("_j"))
-    pairs = a.join(b, ["_via", "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b")))
+    a, b = (side.repartition(tasks, "_via", "_i", "_j") for side in (a, b))
+    pairs = a.join(b.hint("shuffle_hash"), ["_via", "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b")))
     counts = pairs.groupBy(F.least("_a", "_b").alias(first), F.greatest("_a", "_b").alias(second)).agg(
         F.count("*").alias(count))
     return mirror_pairs(counts, first, second)
@@ -155,9 +161,20 @@ def similar_customers(edges: DataFrame) -> DataFrame:
         F.col("common_products").desc(), "customer1", "customer2")
 
 
-def top_similar_customers(edges: DataFrame, k: int = 10) -> DataFrame:
-    """The k ordered customer pairs with the most shared products."""
-    return top_k(customer_pair_counts(edges), "common_products", k, "customer1", "customer2")
+def top_similar_customers(edges: DataFrame, k: int = 10, widest: int = 1_000) -> DataFrame:
+    """The k ordered customer pairs with the most shared products.
+
+    Two customers share no more products than either of them has. So the k-th
+    best pair among the widest customers tells how many products a customer
+    needs to be in the result, and all others are left out before pairs are formed.
+    """
+    def best(of: DataFrame) -> DataFrame:
+        pairs = customer_pair_counts(edges.join(of.select("customer_id"), "customer_id", "left_semi"))
+        return top_k(pairs, "common_products", k, "customer1", "customer2")
+
+    sizes = edges.groupBy("customer_id").agg(F.count("*").alias("n"))
+    found, least = best(top_k(sizes, "n", widest, "customer_id")).agg(F.count("*"), F.min("common_products")).first()
+    return best(sizes.where(F.col("n") >= (least if found == k else 0)))
 
 
 def recommendation_scores(edges: DataFrame) -> DataFrame:
@@ -219,9 +236,49 @@ def customer_path_scores(edges: DataFrame, pairs: DataFrame | None = None, rows_
     return scored.where(F.col("score") > 0)
 
 
+# Most popular products that are looked at first, and how many times as many come into play each time that isn't enough.
+HEAD, GROWTH = 64, 8
+
+
+def best_reached(edges: DataFrame, k: int, pairs: DataFrame | None = None, asking: DataFrame | None = None,
+                 owned: bool = True, head: int = HEAD) -> DataFrame:
+    """(customer_id, product_id, score): per customer, the k products reached by the most paths, see customer_path_scores.
+
+    Most paths lead to popular products. So scores are first worked out for the
+    head most popular ones only. What a customer's paths can reach outside of
+    them is bounded by the largest pair count that each of their products has
+    there. Customers whose k-th score is above that bound are finished; the
+    others go on with a larger head, in the end with all products. pairs is a
+    stored result of product_pair_buyers. asking holds the edges of the
+    customers to answer, all by default. With owned false, products that a
+    customer has bought are left out.
+    """
+    checkpoint_dir(edges.sparkSession)
+    pairs = product_pair_buyers(edges).checkpoint() if pairs is None else pairs
+    asking, buyers, finished = edges if asking is None else asking, product_buyer_counts(edges).checkpoint(), []
+    products = buyers.count()
+    while True:
+        popular = top_k(buyers, "purchases", min(head, products), "product").select(F.col("product").alias("product2"))
+        reached = pairs if head >= products else pairs.join(popular, "product2", "left_semi")
+        scores = customer_path_scores(asking, reached)
+        if not owned:
+            scores = scores.join(asking.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
+        best = top_k_per_group(scores, "customer_id", "score", k, "product_id").checkpoint()
+        if head >= products:
+            return reduce(DataFrame.unionByName, finished, best)
+        beyond = pairs.join(popular, "product2", "left_anti").groupBy(F.col("product1").alias("product_id")).agg(
+            F.max("frequency").alias("_most"))
+        bounds = asking.join(beyond, "product_id").groupBy("customer_id").agg(F.sum("_most").alias("_bound"))
+        least = best.groupBy("customer_id").agg(F.count("*").alias("_n"), F.min("score").alias("_least"))
+        unsure = bounds.join(least, "customer_id", "left").where(
+            F.col("_n").isNull() | (F.col("_n") < k) | (F.col("_least") <= F.col("_bound"))).select("customer_id").checkpoint()
+        finished.append(best.join(unsure, "customer_id", "left_anti"))
+        asking, head = asking.join(unsure, "customer_id", "left_semi").checkpoint(), head * GROWTH
+
+
 def customer_recommendations(edges: DataFrame, k: int = 10, pairs: DataFrame | None = None) -> DataFrame:
-    """Per customer, the k products reached by the most paths; for pairs see customer_path_scores."""
-    return top_k_per_group(customer_path_scores(edges, pairs), "customer_id", "score", k, "product_id")
+    """Per customer, the k products reached by the most paths; for pairs see best_reached."""
+    return best_reached(edges, k, pairs)
 
 
 def purchase_components(edges: DataFrame) -> DataFrame:

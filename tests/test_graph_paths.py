@@ -1,10 +1,14 @@
 """Pair counts and path scores, whatever blocks and tiles they are worked out in."""
 
+import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from shoplens.operators import graph
+from shoplens.operators.backtest import recommendation_backtest
+from shoplens.operators.communities import product_communities
 
 # Product 1 is a hub that everybody bought.
 BOUGHT = [(c, 1) for c in range(40)] + [(c, 2) for c in range(0, 40, 3)] + [(5, 3), (6, 3), (6, 4)]
@@ -39,6 +43,50 @@ def test_customer_scores_in_tiles(edges, rows_per_tile):
     assert {(r.customer_id, r.product_id): r.score for r in scores.collect()} == paths
 
 
+@pytest.mark.parametrize("widest", [3, 12, 1_000])
+def test_most_similar_customers(edges, widest):
+    expected = sorted(common_products(), key=lambda r: (-r[2], r[0], r[1]))[:10]
+    assert [tuple(r) for r in graph.top_similar_customers(edges, 10, widest).select(
+        "customer1", "customer2", "common_products").collect()] == expected
+
+
+@pytest.mark.parametrize("owned", [True, False])
+def test_best_products_are_the_same_from_any_head(spark, owned):
+    draw = random.Random(6)
+    bought = sorted({(c, min(29, int(draw.expovariate(0.2)))) for c in range(50) for _ in range(draw.randint(1, 9))})
+    edges = spark.createDataFrame(bought, "customer_id long, product_id long").checkpoint()
+    scores = {}
+    for r in graph.customer_path_scores(edges).collect():
+        if owned or (r.customer_id, r.product_id) not in bought:
+            scores.setdefault(r.customer_id, []).append((-r.score, r.product_id))
+    expected = sorted((c, p, -s) for c, found in scores.items() for s, p in sorted(found)[:4])
+    for head in (2, 100):
+        assert sorted(map(tuple, graph.best_reached(edges, 4, owned=owned, head=head).collect())) == expected
+
+
+def test_backtest_by_hand(spark):
+    # Customer 1 owns a; customers 2 and 3 own a and b, 3 also c; 4 owns d alone. Ids: a=1, b=2, c=3, d=4.
+    early, late = datetime(2024, 5, 1), datetime(2025, 1, 1)
+    rows = [(1, 1, early), (2, 1, early), (2, 2, early), (3, 1, early), (3, 2, early), (3, 3, early), (4, 4, early), (4, 4, early),
+            (1, 2, late), (1, 1, late), (2, 3, late), (3, 3, late), (4, 9, late), (5, 1, late), (1, 4, None)]
+    fact = spark.createDataFrame(rows, "customer_id long, product_id long, order_date timestamp")
+    # Judged are 1 (buys b), 2 (buys c) and 4 (buys 9); 3 buys nothing new, 5 isn't in the graph.
+    # Paths: 1 -> b, c; 2 -> c; none for 4. Popular: 1 -> b, c, d; 2 -> c, d; 4 -> a, b, c.
+    got = {tuple(r)[:4] for r in recommendation_backtest(fact, "2025-01-01").collect()}
+    assert got == {("paths", 1, 2, 2), ("paths", 2, 1, 0), ("popular", 1, 3, 2), ("popular", 2, 3, 0), ("popular", 3, 2, 0)}
+
+
+def test_communities_are_found_behind_a_hub(spark):
+    draw = random.Random(9)
+    bought = {(c, 0) for c in range(300)}
+    for c in range(300):
+        bought |= {(c, 1 + 10 * (c % 3) + p) for p in draw.sample(range(10), 6)} | {(c, draw.randint(1, 30))}
+    found = product_communities(spark.createDataFrame(sorted(bought), "customer_id long, product_id long")).collect()
+    assert {r.product_id: (r.community, r.members) for r in found} == {0: (0, 1)} | {
+        p: (1 + 10 * ((p - 1) // 10), 10) for p in range(1, 31)}
+    assert {r.buyers for r in found if r.product_id == 0} == {300}
+
+
 def test_more_rows_make_more_tiles(spark):
     assert graph.tiles_for(spark, 10**9) > graph.tiles_for(spark, 10**6)
 

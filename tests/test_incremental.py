@@ -7,7 +7,9 @@ from shoplens.plans import incremental, modeling
 from shoplens.plans.graph_store import GraphStore
 from shoplens.sources.keyed import KeyedTable
 from shoplens.sources.raw import read_raw
-from shoplens.sources.tables import NamedTable
+from shoplens.session import store_root
+from shoplens.sources.tables import NamedTable, Warehouse
+from shoplens.streaming.jobs import document_collection
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -69,15 +71,16 @@ def test_refresh_documents_touches_only_changed_orders(spark, small_dir, scratch
     collection = KeyedTable(scratch + "/docs", "order_id", modeling.order_documents(modeling.sales_fact(c, o, i, p)).schema)
     collection.write_version(spark, 0, upserts=modeling.order_documents(modeling.sales_fact(old_customers, o, old_items, p)))
     fresh = modeling.order_documents(modeling.sales_fact(c, o, i, p))
-    incremental.refresh_documents(spark, collection, fresh)
+    incremental.refresh_documents(spark, collection, modeling.sales_fact(c, o, i, p))
     got = collection.current(spark).withColumn("items", F.sort_array("items"))
     assert_same_rows(rows_of_spark(got), rows_of_spark(fresh.withColumn("items", F.sort_array("items"))))
     touched = collection.versions(spark).where("version = 1").count()
     assert 0 < touched < fresh.count()
     # Deleting every line of one order deletes its document.
     gone = fresh.select("order_id").first().order_id
-    fresh2 = modeling.order_documents(modeling.sales_fact(c, o, i.where(F.col("order_id") != gone), p))
-    incremental.refresh_documents(spark, collection, fresh2)
+    fewer = modeling.sales_fact(c, o, i.where(F.col("order_id") != gone), p)
+    assert incremental.refresh_documents(spark, collection, fewer)
+    assert not incremental.refresh_documents(spark, collection, fewer)
     assert collection.current(spark).where(F.col("order_id") == gone).count() == 0
     assert collection.versions(spark).where("version = 2").count() == 1
 
@@ -129,7 +132,7 @@ def test_refresh_retried_with_same_version_gives_same_collection(spark, small_di
     collection = KeyedTable(scratch + "/docs2", "order_id", fresh.schema)
     for _ in range(2):
         collection.write_version(spark, 0, upserts=earlier)
-        incremental.refresh_documents(spark, collection, fresh, version=1)
+        incremental.refresh_documents(spark, collection, modeling.sales_fact(c, o, i, p), version=1)
         got = collection.current(spark).withColumn("items", F.sort_array("items"))
         assert_same_rows(rows_of_spark(got), rows_of_spark(fresh.withColumn("items", F.sort_array("items"))))
 
@@ -141,3 +144,23 @@ def test_streaming_graph_merge_job_rerun_keeps_merged_edges(spark, small_dir):
     second = rows_of_spark(jobs.streaming_graph_merge(spark, small_dir))
     assert_same_rows(second, first)
     assert_same_rows(first, rows_of_spark(jobs.graph_merge(spark, small_dir)))
+
+
+def test_published_stores_follow_the_clean_tables(spark, small_dir):
+    from shoplens import jobs
+
+    first = sorted(rows_of_spark(jobs.publish_stores(spark, small_dir)))
+    root = Warehouse(store_root(spark, small_dir, "publish_stores"))
+    documents, edges = document_collection(root.path("documents")), GraphStore(root.path("graph"))
+    version = documents.next_version(spark)
+    expected = jobs.docs_from_raw(spark, small_dir), jobs.graph_merge(spark, small_dir)
+    assert_same_rows(rows_of_spark(documents.current(spark).withColumn("items", F.sort_array("items"))), rows_of_spark(expected[0]))
+    assert_same_rows(rows_of_spark(edges.edges(spark)), rows_of_spark(expected[1]))
+    assert_same_rows(rows_of_spark(edges.vertices(spark)), rows_of_spark(graph.vertices(expected[1])))
+    stored = {r.order_id for r in spark.read.parquet(f"{small_dir}/stored_documents.parquet").select("order_id").collect()}
+    now = {r.order_id for r in expected[0].select("order_id").collect()}
+    loaded, merged = read_raw(spark, small_dir, "loaded_edges").count(), expected[1].count()
+    assert first == [("order_documents", len(now), len(now - stored), len(stored - now)), ("purchase_graph", merged, merged - loaded, 0)]
+    # A second run changes neither store.
+    assert sorted(rows_of_spark(jobs.publish_stores(spark, small_dir))) == first
+    assert documents.next_version(spark) == version
