@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,15 @@ def shared(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.
 NAMES = ["minimiser", "doc_id", "start", "n"]
 
 
+def by_bucket(buckets: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket that occurs, with its part of every column as a list; the order within a bucket stays."""
+    order = np.argsort(buckets, kind="stable")
+    found, starts = np.unique(buckets[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    return pa.record_batch([pa.array(found, pa.int32())] + [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns],
+                           ["bucket", *NAMES])
+
+
 def repeated_stretches(documents: DataFrame) -> DataFrame:
     """(minimiser, doc_id, start, n) of the stretches whose minimiser occurs in two documents or more.
 
@@ -87,12 +97,8 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
             columns, several, open_ = shared([values, ids, starts, sizes])
             # Stretches that are known to be repeated go to bucket -1 - k, whose rows only pass through.
             place = (columns[0] % buckets).astype(np.int32)
-            parts = [(b, place == b) for b in range(buckets)]
-            rows = [(b, at & open_) for b, at in parts] + [(-1 - b, at & several) for b, at in parts]
-            rows = [(b, at) for b, at in rows if at.any()]
-            yield pa.record_batch([pa.array([b for b, _ in rows], pa.int32())] + [
-                pa.array([c[at] for _, at in rows], pa.list_(kind))
-                for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["bucket", *NAMES])
+            yield by_bucket(np.concatenate([place[open_], -1 - place[several]]),
+                            [np.concatenate([c[open_], c[several]]) for c in columns])
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         columns = [table[name].combine_chunks().flatten().to_numpy() for name in NAMES]
@@ -106,10 +112,26 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
     return sketches.groupBy("bucket").applyInArrow(compare, "minimiser long, doc_id long, start int, n int")
 
 
+def compressed(documents: DataFrame) -> DataFrame:
+    """(doc_id, text): texts as compressed bytes, which go through two shuffles."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = [pack(t or b"") for t in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+    return documents.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id long, text binary")
+
+
+def words_of(packed: bytes) -> list[bytes]:
+    """The words of a compressed text."""
+    return zstandard.decompress(packed).split()
+
+
 def earlier_windows(texts: DataFrame) -> DataFrame:
     """(doc_id, first): the first word of each window that a smaller doc_id has too.
 
-    texts has (doc_id, text, stretches). Within a minimiser the stretches come
+    texts has (doc_id, text, stretches), texts compressed. Within a minimiser the stretches come
     by doc_id, so the first document with a window is the smallest one. A
     minimiser with many stretches is dealt to several tasks by doc_id; windows
     that are new to one of them are then compared among them.
@@ -118,7 +140,7 @@ def earlier_windows(texts: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-                words = text.split()
+                words = words_of(text)
                 rows += [(s["minimiser"], s["part"], doc_id, s["start"], b" ".join(words[s["start"]:s["start"] + s["n"] + WINDOW - 1]))
                          for s in found]
             columns = zip(*rows) if rows else [[]] * 5
@@ -169,8 +191,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("many") / STRETCHES)), F.lit(-1)).cast("int")
     found = found.join(common, "minimiser", "left").select("doc_id", F.struct("minimiser", part.alias("part"), "start", "n").alias("s"))
     by_document = found.groupBy("doc_id").agg(F.collect_set("s").alias("stretches"))
-    texts = documents.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    texts = stored(texts.join(by_document, "doc_id", "left"), "texts")
+    texts = stored(compressed(documents).join(by_document, "doc_id", "left"), "texts")
     gone = earlier_windows(texts.where(F.col("stretches").isNotNull())).groupBy("doc_id").agg(
         F.collect_set("first").alias("gone"))
 
@@ -178,7 +199,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         for batch in batches:
             sizes, removed, kept = [], [], []
             for text, firsts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                words = text.split()
+                words = words_of(text)
                 stays = np.ones(len(words), bool)
                 for first in firsts or ():
                     stays[first:first + WINDOW] = False

@@ -110,6 +110,16 @@ def test_repeated_windows_go_from_later_documents(spark, rows, stretches, monkey
     assert [r.n_removed for r in got if r.doc_id is None] == [0]
 
 
+def test_stretches_go_to_any_number_of_buckets():
+    draw = np.random.default_rng(1)
+    columns = [draw.integers(0, 1 << 40, 5000) for _ in range(4)]
+    for buckets in (1, 2_000, 1 << 20):
+        place = columns[0] % buckets - buckets // 2
+        rows = substrings.by_bucket(place, columns).to_pylist()
+        assert [r["bucket"] for r in rows] == sorted(set(place.tolist()))
+        assert all(r["start"] == columns[2][place == r["bucket"]].tolist() for r in rows[:50])
+
+
 def test_every_copy_of_an_earlier_passage_goes(spark):
     passage = " ".join(f"w{k}" for k in range(60))
     early, late = table(spark, [(1, passage, "b")]), table(spark, [(2, f"{passage} x {passage} y {passage} z {passage}", "b")])
