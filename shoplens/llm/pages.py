@@ -6,7 +6,8 @@ of their own with the usual blank lines between them, list items behind bullets
 or numbers, table cells in aligned columns. Text areas show their text and
 selection fields the chosen option, or all of them where a list is open. Scripts,
 styles, templates, page heads, hidden elements and the values of input elements
-are not written.
+are not written. Style rules that hide or show a tag, a class or an id count as on
+an ordinary screen; those with longer selectors are ignored.
 """
 
 from __future__ import annotations
@@ -45,8 +46,51 @@ SCOPES = frozenset("table td th caption".split())
 TABLE = frozenset("table thead tbody tfoot tr td th caption body html".split())
 
 SPACE = re.compile(r"[ \t\n\r\f]+")
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+# Style rules are read for a screen so many pixels wide. Longer cells don't widen the columns of a table.
+SCREEN = 1280
+WIDEST_CELL = 60
+COMMENT = re.compile(r"/\*.*?\*/", re.S)
+STYLE_PART = re.compile(r"([^{};]*)([{};])")
+DECLARATION = re.compile(r"\s*(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?\s*", re.I)
+SELECTOR = re.compile(r"[.#]?[\w-]+")
+WIDTH = re.compile(r"(min|max)-width\s*:\s*([0-9.]+)(px|r?em)")
+# Conditions other than a width that an ordinary screen meets.
+USUAL = frozenset("color hover orientation:landscape prefers-color-scheme:light hover:hover pointer:fine".split())
+
+
+def applies(media: str) -> bool:
+    """Whether a media condition holds for an ordinary screen; one that isn't understood doesn't."""
+    def meets(feature: str) -> bool:
+        if width := WIDTH.fullmatch(feature.strip()):
+            pixels = float(width[2].strip(".") or 0) * (1 if width[3] == "px" else 16)
+            return SCREEN >= pixels if width[1] == "min" else SCREEN <= pixels
+        return re.sub(r"\s", "", feature) in USUAL
+
+    for query in media.lower().split(","):
+        negated, kind = re.match(r"\s*(not\b)?\s*(?:only\b)?\s*([a-z]*)", query).groups()
+        if (kind in ("", "all", "screen") and all(map(meets, re.findall(r"\(([^()]*)\)", query)))) != bool(negated):
+            return True
+    return False
+
+
+def style_rules(sheet: str) -> Iterator[tuple[str, str, str, bool]]:
+    """(selector, property, value, important) of what a style sheet says about showing elements by tag, class or id."""
+    # Whether each open block counts, and the selectors that it is about.
+    open_: list[tuple[bool, list[str]]] = [(True, [])]
+    for text, mark in STYLE_PART.findall(COMMENT.sub("", sheet) + "}"):
+        counts, selectors = open_[-1]
+        if mark == "{":
+            name, _, condition = text.strip().partition(" ") if text.strip().startswith("@") else ("", "", "")
+            if name:
+                counts &= name.lower() in ("@supports", "@layer") or name.lower() == "@media" and applies(condition)
+            open_.append((counts, [] if name else [s.strip() for s in text.split(",")]))
+            continue
+        if counts and (said := DECLARATION.fullmatch(text)):
+            for selector in selectors:
+                if SELECTOR.fullmatch(selector):
+                    yield selector, said[1].lower(), said[2].lower(), bool(said[3])
+        if mark == "}" and len(open_) > 1:
+            open_.pop()
 
 
 @dataclass
@@ -77,6 +121,8 @@ class Element:
     """An open element; box is set where it writes lines of its own."""
 
     tag: str
+    # Whether it takes part in the page at all, and whether its own text shows.
+    there: bool
     seen: bool
     box: Box | None = None
     number: int | None = None
@@ -96,14 +142,15 @@ def aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
         at = 0
         for lines, span in row:
             if span == 1:
-                widths[at] = max([widths.get(at, 0), *map(len, lines)])
+                widths[at] = max([widths.get(at, 0), *(len(line) for line in lines if len(line) <= WIDEST_CELL)])
             at += span
     out = []
     for row in rows:
         for i in range(max((len(lines) for lines, _ in row), default=0)):
             line, at = "", 0
             for lines, span in row:
-                width = sum(widths.get(k, 0) for k in range(at, at + span)) + 2 * (span - 1)
+                under = [widths[k] for k in range(at, at + span) if k in widths]
+                width = sum(under) + 2 * max(0, len(under) - 1)
                 line += (lines[i] if i < len(lines) else "").ljust(width) + "  "
                 at += span
             out.append(line.rstrip())
@@ -115,9 +162,11 @@ class Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.stack = [Element("", True, Box())]
+        self.stack = [Element("", True, True, Box())]
         self.boxes = [self.stack[0].box]
-        self.hidden: set[str] = set()
+        # By selector and property: the value that counts, behind what makes it count more than others.
+        self.rules: dict[tuple[str, str], tuple[bool, int, int, str]] = {}
+        self.media, self.told = "", 0
         self.opened: Counter[str] = Counter()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -144,25 +193,30 @@ class Page(HTMLParser):
         elif tag in BLOCKS:
             self.closes(frozenset(["p"]), SCOPES)
         given = dict(attrs)
-        names = {tag, f"#{given.get('id')}", *(f".{c}" for c in (given.get("class") or "").split())}
-        seen = self.stack[-1].seen and tag not in UNSEEN and "hidden" not in given and not (
-            HIDING.search(given.get("style") or "") or names & self.hidden)
+        around = self.stack[-1]
+        there, seen = around.there and tag not in UNSEEN, False
+        if there:
+            display, visibility = self.said_of(tag, given)
+            there = display != "none" and not (display is None and "hidden" in given)
+            seen = there and (around.seen if visibility in (None, "inherit") else visibility == "visible")
         if tag in VOID:
-            if seen and tag in ("br", "hr"):
+            if there and tag in ("br", "hr"):
                 self.boxes[-1].end_line(tag == "hr")
             return
-        element = Element(tag, seen)
+        element = Element(tag, there, seen)
         self.stack.append(element)
         self.opened[tag] += 1
+        if tag == "style":
+            self.media = given.get("media") or ""
         if tag == "textarea":
             # Tags in it are text.
             self.set_cdata_mode(tag)
-        if not seen:
+        if not there:
             return
         if tag in BLOCKS:
             self.boxes[-1].end_line(tag in SPACED)
         if tag == "tr":
-            table = next((e for e in reversed(self.stack) if e.tag == "table"), element)
+            table = next((e for e in reversed(self.stack) if e.tag == "table" and e.there), element)
             table.rows.append([])
         if tag == "ol":
             start = given.get("start") or "1"
@@ -180,6 +234,19 @@ class Page(HTMLParser):
             element.box = Box()
             self.boxes.append(element.box)
 
+    def said_of(self, tag: str, given: dict[str, str | None]) -> list[str | None]:
+        """The display and visibility that style rules give an element, None where they say nothing."""
+        own = {}
+        for i, part in enumerate((given.get("style") or "").split(";")):
+            if said := DECLARATION.fullmatch(part):
+                own[said[1].lower()] = max(own.get(said[1].lower(), (False,)), (bool(said[3]), 3, i, said[2].lower()))
+        names = [tag, f"#{given.get('id')}", *(f".{c}" for c in (given.get("class") or "").split())] if self.rules else []
+        found = []
+        for name in ("display", "visibility"):
+            said = [self.rules[n, name] for n in names if (n, name) in self.rules] + [said for key, said in own.items() if key == name]
+            found.append(max(said)[3] if said else None)
+        return found
+
     def end_element(self) -> None:
         """End the innermost element and hand its lines on."""
         element = self.stack.pop()
@@ -187,7 +254,7 @@ class Page(HTMLParser):
         if element.box is not None and element.tag in ("select", "option"):
             self.end_choice(element)
             return
-        if not element.seen or element.tag not in BLOCKS:
+        if not element.there or element.tag not in BLOCKS:
             return
         self.boxes[-1].end_line(element.tag in SPACED and element.box is None)
         if element.box is None:
@@ -206,7 +273,7 @@ class Page(HTMLParser):
             if lines:
                 out.add([mark + lines[0], *(" " * len(mark) + line if line else "" for line in lines[1:])])
         else:
-            table = next((e for e in reversed(self.stack) if e.tag == "table"), None)
+            table = next((e for e in reversed(self.stack) if e.tag == "table" and e.there), None)
             if table is None:
                 out.add(lines)
             else:
@@ -219,7 +286,7 @@ class Page(HTMLParser):
         lines = self.boxes.pop().lines
         if element.tag == "option":
             around = next(e for e in reversed(self.stack) if e.tag == "select")
-            around.options.append((element.rank, element.label or " ".join(lines)))
+            around.options.append((element.rank, element.seen and element.label or " ".join(lines)))
         elif element.listed:
             self.boxes[-1].end_line()
             self.boxes[-1].add([text for _, text in element.options if text])
@@ -238,9 +305,12 @@ class Page(HTMLParser):
             self.end_element()
         top = self.stack[-1]
         if top.tag == "style":
-            for names, rule in RULE.findall(data):
-                if HIDING.search(rule):
-                    self.hidden.update(n.strip() for n in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", n))
+            if applies(self.media):
+                for selector, name, value, important in style_rules(data):
+                    # Ids count more than classes, these more than tags, and later rules more than earlier ones.
+                    weight = (important, ".#".find(selector[0]) + 1, self.told, value)
+                    self.told += 1
+                    self.rules[selector, name] = max(self.rules.get((selector, name), weight), weight)
         elif top.seen and (self.opened["pre"] or top.tag == "textarea"):
             if top.tag == "textarea":
                 # Newer parsers have resolved character references here already.

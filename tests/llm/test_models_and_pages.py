@@ -72,6 +72,12 @@ def test_embedding_links_match_brute_force(spark):
      "Size M, red."),
     ("a<select multiple><optgroup label=g><option>b<option label=c>x</optgroup></select>d", "a\nb\nc\nd"),
     ("<style>.x, p{display:none}</style><i class='y x'>a</i><p>b</p>c<script>d</script><!-- e -->", "c"),
+    ("<style>@media print{nav,.m{display:none}} @font-face{src:x}</style><nav>a</nav><p class=m>b", "a\n\nb"),
+    ("<style>@media (max-width: 600px){.m{display:none}} @media screen and (min-width:40em){.n{display:none}}</style><i class=m>a</i><i class=n>b", "a"),
+    ("<style media=print>p{display:none}</style><style>/* .a{} */ .a{display:none} .a{color:red;display:block}</style><p class=a>b", "b"),
+    ("<style>#i{display:block}.c{display:none}b{display:none!important}</style><p id=i class=c>a<b style='display:inline'>x</b>", "a"),
+    ("<div style='visibility:hidden'>a<table><tr><td>b<td><i style='visibility:visible'>c</i></table></div>d", "c\nd"),
+    ("<div style='display:none'>a<i style='display:block;visibility:visible'>b</i></div>c", "c"),
     ("<pre>a\n  b</pre>", "a\n  b"),
     ("a &amp; b&nbsp;c<br>d</p></td><![if x]>e", "a & b c\nde"),
     ("", ""), (None, ""), ("<div><p>", ""), ("<div>" * 5000 + "x", "x"),
@@ -80,6 +86,12 @@ def test_page_layout(html, text):
     assert pages.page_text(html) == text
 
 
+def test_long_cells_do_not_widen_a_table():
+    rows = "".join(f"<tr><td>{i}<td>b" for i in range(2000))
+    text = pages.page_text(f"<table><tr><td>{'x' * 20_000}<td>y{rows}<tr><td colspan=1000>a<td>b</table>")
+    assert len(text) < 60_000 and "\n7     b\n" in text
+
+
 def test_pages_table(spark):
     rows = [(1, "<p>a", "u"), (None, None, "u"), (1, "<p>a", "u")]
     got = pages.extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
