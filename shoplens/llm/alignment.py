@@ -31,7 +31,9 @@ from shoplens.llm.tokens import Encoder, encoder
 # Pairs of ids whose counts every task gets, at most. So many pairs can have more than this part of all rows.
 COMMON = 1_000_000
 # Links that a task adds up before it sends their counts on.
-ROWS_AT_ONCE = 4_000_000
+ROWS_AT_ONCE = 2_000_000
+# Text that is encoded, and tokens that are aligned, at once.
+CHARACTERS, TOKENS = 1 << 20, 1 << 17
 
 
 class PieceEncoder(Encoder):
@@ -163,8 +165,8 @@ ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 strin
            "partners array<long>, partner_times array<long>, pairs array<long>, pair_times array<long>")
 
 
-def runs(sizes: list[int], most: int = 1 << 18) -> Iterator[slice]:
-    """Texts in runs of about so many tokens, which bounds the memory that aligning them takes."""
+def runs(sizes: list[int], most: int) -> Iterator[slice]:
+    """Texts in runs of about so many characters or tokens, which bounds the memory that each step takes."""
     start = total = 0
     for i, size in enumerate(sizes):
         total += size
@@ -225,10 +227,13 @@ def align(documents: DataFrame, byte_path: str, piece_path: str, common: int = C
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = vocabularies(byte_path, piece_path)
         for batch in batches:
-            a, b = both.encode([t or "" for t in batch.column(2).to_pylist()])
-            for run in runs([*map(len, a)]):
-                found = aligned(both, a[run], b[run])
-                yield pa.record_batch([c[run] for c in batch.columns[:2]] + found.columns, ["place", "doc_id", *NAMES])
+            texts = [t or "" for t in batch.column(2).to_pylist()]
+            for part in runs([*map(len, texts)], CHARACTERS):
+                a, b = both.encode(texts[part])
+                for run in runs([*map(len, a)], TOKENS):
+                    found = aligned(both, a[run], b[run])
+                    rows = slice(part.start + run.start, part.start + run.stop)
+                    yield pa.record_batch([c[rows] for c in batch.columns[:2]] + found.columns, ["place", "doc_id", *NAMES])
 
     both = vocabularies(byte_path, piece_path)
     size = len(both.second_bytes)

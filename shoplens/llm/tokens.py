@@ -80,7 +80,7 @@ class Encoder:
     """
 
     # Pieces of a generation: the last one and the one before are kept. Longer pieces hardly come again.
-    KEPT = 400_000
+    KEPT = 150_000
     LONGEST = 64
     AT_ONCE = 10_000
 

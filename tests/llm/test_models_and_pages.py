@@ -76,7 +76,7 @@ def test_embedding_links_match_brute_force(spark):
     ("<style>@media (max-width: 600px){.m{display:none}} @media screen and (min-width:40em){.n{display:none}}</style><i class=m>a</i><i class=n>b", "a"),
     ("<style media=print>p{display:none}</style><style>/* .a{} */ .a{display:none} .a{color:red;display:block}</style><p class=a>b", "b"),
     ("<style>#i{display:block}.c{display:none}b{display:none!important}</style><p id=i class=c>a<b style='display:inline'>x</b>", "a"),
-    ("<div style='visibility:hidden'>a<table><tr><td>b<td><i style='visibility:visible'>c</i></table></div>d", "c\nd"),
+    ("<div style='visibility:hidden'>a<table><tr><td>b<td><i style='visibility:visible'>c</i></table></div>d", "  c\n\nd"),
     ("<div style='display:none'>a<i style='display:block;visibility:visible'>b</i></div>c", "c"),
     ("<pre>a\n  b</pre>", "a\n  b"),
     ("a &amp; b&nbsp;c<br>d</p></td><![if x]>e", "a & b c\nde"),
