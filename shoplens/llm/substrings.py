@@ -97,8 +97,8 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
             columns, several, open_ = shared([values, ids, starts, sizes])
             # Stretches that are known to be repeated go to bucket -1 - k, whose rows only pass through.
             place = (columns[0] % buckets).astype(np.int32)
-            yield by_bucket(np.concatenate([place[open_], -1 - place[several]]),
-                            [np.concatenate([c[open_], c[several]]) for c in columns])
+            yield by_bucket(place[open_], [c[open_] for c in columns])
+            yield by_bucket(-1 - place[several], [c[several] for c in columns])
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         columns = [table[name].combine_chunks().flatten().to_numpy() for name in NAMES]
