@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.arrays import running
 from shoplens.llm.tables import read_table, stored
 
 SHINGLE = 5
@@ -59,7 +60,13 @@ def shingles(of: str, step: int = 1) -> Column:
 
 def weighted(of: str) -> Column:
     """Shingles with their number so far, so that a repeated shingle weighs as often as it occurs."""
-    return F.transform(of, lambda s, i: F.xxhash64(s, F.size(F.filter(F.slice(of, 1, i + 1), lambda t: t == s))))
+    def number(before: Column, shingle: Column) -> Column:
+        again = F.coalesce(before["shingle"] == shingle, F.lit(False))
+        return F.struct(shingle.alias("shingle"), F.when(again, before["n"] + 1).otherwise(1).alias("n"))
+
+    start = F.struct(F.lit(None).cast("long").alias("shingle"), F.lit(0).alias("n"))
+    numbered = running(F.sort_array(of), start, number, "struct<shingle:bigint,n:int>")
+    return F.transform(numbered, lambda s: F.xxhash64(s["shingle"], s["n"]))
 
 
 def fingerprint(of: str) -> Column:
@@ -91,7 +98,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     Case and punctuation don't count. Items under five words are too short to
     tell a leak from chance and are never found, nor are null texts. Rows
     without doc_id or item_id can't be named and are skipped. Of repeated rows
-    the most similar one counts. Other columns are ignored.
+    the most similar one counts. Other columns are ignored. If either table is
+    empty, there are no rows.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", words("text").alias("_words"))
     items = stored(items.select("item_id", F.size("_words").alias("n"), shingles("_words").alias("_all")).where(
@@ -110,11 +118,12 @@ def leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     places = stored(places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("_places")), "window-places")
     near = documents.select("doc_id", "text").join(places, "doc_id").select("doc_id", "_places", words("text").alias("_words"))
     windows = near.select("doc_id", F.explode("_places").alias("_window"), "_words").select(
-        "doc_id", "_window.start", F.slice("_words", F.col("_window.start") + 1, F.col("_window.n")).alias("_words"))
-    windows = stored(windows.select("doc_id", "start", shingles("_words").alias("_all")).select(
-        "doc_id", "start", weighted("_all").alias("_text"), fingerprint("_all").alias("_print")), "window-prints")
-    filed = items.select("item_id", "_item", "_item_print", F.explode(block_keys("_item_print", True)).alias("_block"))
-    pairs = windows.withColumn("_block", F.explode(block_keys("_print", False))).join(filed, "_block").where(
+        "doc_id", "_window.start", "_window.n", F.slice("_words", F.col("_window.start") + 1, F.col("_window.n")).alias("_words"))
+    windows = stored(windows.select("doc_id", "start", "n", shingles("_words").alias("_all")).select(
+        "doc_id", "start", "n", weighted("_all").alias("_text"), fingerprint("_all").alias("_print")), "window-prints")
+    # An item has windows of its own length, so it need not meet any others.
+    filed = items.select("item_id", "n", "_item", "_item_print", F.explode(block_keys("_item_print", True)).alias("_block"))
+    pairs = windows.withColumn("_block", F.explode(block_keys("_print", False))).join(filed, ["n", "_block"]).where(
         F.bit_count(F.col("_print").bitwiseXOR(F.col("_item_print"))) <= RADIUS)
     shared = F.size(F.array_intersect("_text", "_item"))
     scored = pairs.select("doc_id", "item_id", "start", (

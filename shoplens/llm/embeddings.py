@@ -7,8 +7,9 @@ lists so stay short and still lead anywhere. The lists that a vertex got in
 several clusters are united. Then every vector is searched for in its clusters:
 greedily from the medoid to the nearest vertices, and from there on along all
 vertices within a wider range. Vectors found are checked in double precision,
-and a brute-force search for a sample measures how many links were found; if
-too few, the clusters overlap more and the search starts again.
+and a brute-force search for a sample of vectors measures how many of its links
+each of them got; if too few, the clusters overlap more and the search starts
+again. If that doesn't help either, all vectors are compared.
 """
 
 from __future__ import annotations
@@ -30,10 +31,12 @@ RANGE = 0.9
 # Vectors of a cluster, on average, and of one graph at most, about.
 CLUSTER, BLOCK = 1000, 2000
 # Vectors that the cluster centres are fitted on, and that recall is measured on, at most.
-SAMPLE, AUDIT = 10_000, 200
+SAMPLE, AUDIT = 10_000, 1000
 LEAST_RECALL = 0.98
 DEGREE, NEAR, FAR, HOPS = 16, 40, 12, 16
 QUERIES_AT_ONCE = 256
+# Similarities that are worked out at once when vectors meet the cluster centres.
+AT_ONCE = 1 << 21
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -61,6 +64,20 @@ def centres(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return found
 
 
+def nearest(x: np.ndarray, middle: np.ndarray, k: int) -> np.ndarray:
+    """The k nearest centres of each vector, in ascending order of their numbers."""
+    if k == len(middle):
+        return np.tile(np.arange(k, dtype=np.int32), (len(x), 1))
+    rows = max(1, AT_ONCE // len(middle))
+    parts = [np.argpartition(-(x[i:i + rows] @ middle.T), k - 1, 1)[:, :k] for i in range(0, len(x), rows)]
+    return np.sort(np.concatenate(parts), 1).astype(np.int32)
+
+
+def all_pairs(queries: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(query, vertex) places of all pairs at SIMILARITY or above."""
+    return np.nonzero(queries @ x.T >= SIMILARITY)
+
+
 def pruned_lists(x: np.ndarray, slack: float = 1.2) -> np.ndarray:
     """For each vertex the places of up to DEGREE neighbours, -1 where there are fewer."""
     n, draw = len(x), np.random.default_rng(1)
@@ -128,13 +145,16 @@ def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         label = low
 
 
-def _search(vectors: DataFrame, middle: np.ndarray, overlap: int) -> DataFrame:
-    """(id, other, n): links counted for each id where other is null, else an edge between two ids."""
+def _search(vectors: DataFrame, middle: np.ndarray, overlap: int, exact: bool = False) -> DataFrame:
+    """(id, other, n): links counted for each id where other is null, else an edge between two ids.
+
+    With exact, all vectors that meet in a cluster are compared, without a graph.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = np.argsort(-(unit(matrix(batch.column(2))) @ middle.T), 1)[:, :overlap]
-                yield pa.record_batch([*batch.columns, pa.array(np.sort(near, 1).tolist(), pa.list_(pa.int32()))],
+                near = nearest(unit(matrix(batch.column(2))), middle, overlap)
+                yield pa.record_batch([*batch.columns, pa.array(near.tolist(), pa.list_(pa.int32()))],
                                       ["id", "copies", "vector", "clusters"])
 
     dealt = stored(vectors.mapInArrow(deal, "id long, copies long, vector array<float>, clusters array<int>"), "clusters")
@@ -146,10 +166,13 @@ def _search(vectors: DataFrame, middle: np.ndarray, overlap: int) -> DataFrame:
         ids, lists = table["id"].to_numpy(), pruned_lists(unit(matrix(table["vector"])))
         return pa.table({"id": ids, "near": pa.array([ids[a[a >= 0]] for a in lists], pa.list_(pa.int64()))})
 
-    lists = members.select("cluster", "own", "id", "vector").groupBy("cluster", "own").applyInArrow(
-        build, "id long, near array<long>")
-    lists = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    members = stored(members.join(lists, "id"), "graph")
+    if exact:
+        members = members.withColumn("near", F.array().cast("array<long>"))
+    else:
+        lists = members.select("cluster", "own", "id", "vector").groupBy("cluster", "own").applyInArrow(
+            build, "id long, near array<long>")
+        lists = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+        members = stored(members.join(lists, "id"), "graph")
     # Each block of a cluster is searched for the vectors of every block of it.
     other = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     kept = ["cluster", "id", "copies", "vector", "clusters"]
@@ -162,11 +185,14 @@ def _search(vectors: DataFrame, middle: np.ndarray, overlap: int) -> DataFrame:
         ids, own = graph["id"].to_numpy(), asking["id"].to_numpy()
         if not len(ids) or not len(own):
             return pa.table({"id": pa.array([], pa.int64()), "other": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        order = np.argsort(ids)
-        near = [np.array(a, np.int64) for a in graph["near"].to_pylist()]
-        place = [np.minimum(np.searchsorted(ids, a, sorter=order), len(ids) - 1) for a in near]
-        near = [order[p][ids[order[p]] == a] for p, a in zip(place, near)]
-        a, b = found_pairs(unit(matrix(asking["vector"])), unit(matrix(graph["vector"])), near)
+        queries, x = unit(matrix(asking["vector"])), unit(matrix(graph["vector"]))
+        if exact:
+            a, b = all_pairs(queries, x)
+        else:
+            order = np.argsort(ids)
+            near = [np.array(a, np.int64) for a in graph["near"].to_pylist()]
+            place = [np.minimum(np.searchsorted(ids, a, sorter=order), len(ids) - 1) for a in near]
+            a, b = found_pairs(queries, x, [order[p][ids[order[p]] == a] for p, a in zip(place, near)])
         a, b = a[own[a] != ids[b]], b[own[a] != ids[b]]
         # Two vectors may meet in several clusters; the first one counts their link.
         mine, theirs = matrix(asking["clusters"])[a], matrix(graph["clusters"])[b]
@@ -181,20 +207,41 @@ def _search(vectors: DataFrame, middle: np.ndarray, overlap: int) -> DataFrame:
 
 
 def _recall(vectors: DataFrame, links: DataFrame) -> float:
-    """Share of the links of a sample of vectors that were found, by comparing these with all vectors."""
+    """Share of its links that a sampled vector got on average, found by comparing the sample with all vectors.
+
+    Vectors count alike, so that a large group can't hide what small ones lost.
+    """
     sample = vectors.orderBy(F.xxhash64("id", F.lit(7))).limit(AUDIT).select("id", "vector").toArrow()
     ids, asked = sample["id"].to_numpy(), unit(matrix(sample["vector"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        there = np.zeros(len(ids), np.int64)
         for batch in batches:
-            if batch.num_rows:
-                near = asked @ unit(matrix(batch.column(2))).T >= SIMILARITY
-                near &= ids[:, None] != batch.column(0).to_numpy()
-                yield pa.record_batch([pa.array([int((near * batch.column(1).to_numpy()).sum())])], ["n"])
+            x, own, copies = unit(matrix(batch.column(2))), batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for i in range(0, len(x), AT_ONCE // AUDIT):
+                part = slice(i, i + AT_ONCE // AUDIT)
+                there += ((asked @ x[part].T >= SIMILARITY) & (ids[:, None] != own[part])) @ copies[part]
+        yield pa.record_batch([pa.array(ids[there > 0]), pa.array(there[there > 0])], ["id", "there"])
+
+    there = vectors.mapInArrow(count, "id long, there long").groupBy("id").agg(F.sum("there").alias("there"))
+    found = links.groupBy("id").agg(F.sum("n").alias("found"))
+    share = there.join(found, "id", "left").agg(F.avg(F.coalesce("found", F.lit(0)) / F.col("there"))).first()[0]
+    return 1.0 if share is None else share
 
-    there = vectors.mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
-    found = links.where(F.col("id").isin(ids.tolist())).agg(F.sum("n")).first()[0] or 0
-    return found / there if there else 1.0
+
+def _links(vectors: DataFrame, overlap: int) -> DataFrame:
+    """The links among vectors of one length, as _search gives them, with a recall of LEAST_RECALL or more."""
+    n = vectors.count()
+    sample = unit(matrix(vectors.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"]))
+    middle = centres(sample, min(len(sample), n // CLUSTER + 1))
+    while overlap < 2 * len(middle):
+        found = _search(vectors, middle, min(overlap, len(middle)))
+        recall = _recall(vectors, found)
+        logging.getLogger(__name__).info("%.4f of the links of %d sampled vectors found", recall, AUDIT)
+        if recall >= LEAST_RECALL:
+            return found
+        overlap *= 2
+    return _search(vectors, middle[:1], 1, exact=True)
 
 
 def near_vectors(embeddings: DataFrame, overlap: int = 3) -> DataFrame:
@@ -202,30 +249,22 @@ def near_vectors(embeddings: DataFrame, overlap: int = 3) -> DataFrame:
 
     Two vectors are linked at a cosine of SIMILARITY or more. component_id is
     the smallest vec_id that links lead to, kept marks the vector with that id.
-    Null and zero vectors, those with null or non-finite components and those of
-    another length than most have no links. Repeated rows are linked like other
-    equal vectors. Rows without vec_id are left out. Other columns are ignored.
+    Null and zero vectors and those with null or non-finite components have no
+    links; vectors of different lengths have none with each other, and each
+    length is searched by itself. Repeated rows are linked like other equal
+    vectors. Rows without vec_id are left out. Other columns are ignored. An
+    empty table gives no rows.
     """
     spark = embeddings.sparkSession
     rows = embeddings.where(F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<float>").alias("vector"))
-    usual = rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    good = (F.size("vector") == (usual["size"] if usual else 0)) & F.exists("vector", lambda v: v != 0) & F.forall(
+    good = F.exists("vector", lambda v: v != 0) & F.forall(
         "vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     rows = rows.withColumn("vector", F.when(good, F.col("vector")))
     vectors = stored(rows.where(F.col("vector").isNotNull()).groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")).select("id", "copies", "vector"), "vectors")
-    n = vectors.count()
     found = spark.createDataFrame([], "id long, other long, n long")
-    if n:
-        sample = unit(matrix(vectors.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"]))
-        middle = centres(sample, min(len(sample), n // CLUSTER + 1))
-        while True:
-            found = _search(vectors, middle, min(overlap, len(middle)))
-            recall = _recall(vectors, found)
-            logging.getLogger(__name__).info("%.4f of the links of %d sampled vectors found", recall, AUDIT)
-            if recall >= LEAST_RECALL or overlap >= len(middle):
-                break
-            overlap *= 2
+    for length, in vectors.groupBy(F.size("vector")).count().where("count > 1").select("size(vector)").collect():
+        found = found.unionByName(_links(vectors.where(F.size("vector") == length), overlap))
     groups = connected_components(found.where(F.col("other").isNotNull()), "id", "other")
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     known = vectors.join(counts, "id", "left").join(groups, F.col("id") == F.col("vertex"), "left").select(

@@ -18,15 +18,18 @@ from shoplens.llm.tables import read_table, stored
 # Without target weights a source weighs its size to this power, which lifts small sources.
 SMOOTHING = 0.7
 
-# Distribution function of a Poisson variable with mean _rate at 0, 1, 2, ... up to
-# where less than 2^-53 is left; added up from logarithms, as exp(-_rate) may be 0.
+# A larger rate is the sum of several equal ones of this size at most, and each has its own draw.
+LARGEST_RATE = 64
+
+# Distribution function of a Poisson variable with mean _mean at 0, 1, 2, ... up to
+# where less than 2^-53 is left.
 _POISSON = """
 aggregate(
-  sequence(1, cast(ceil(_rate + 12 * sqrt(_rate)) as int) + 24),
-  named_struct('log', -_rate, 'cdf', array(exp(-_rate))),
+  sequence(1, cast(ceil(_mean + 12 * sqrt(_mean)) as int) + 24),
+  named_struct('log', -_mean, 'cdf', array(exp(-_mean))),
   (s, k) -> named_struct(
-    'log', s.log + ln(_rate) - ln(k),
-    'cdf', concat(s.cdf, array(element_at(s.cdf, -1) + exp(s.log + ln(_rate) - ln(k))))),
+    'log', s.log + ln(_mean) - ln(k),
+    'cdf', concat(s.cdf, array(element_at(s.cdf, -1) + exp(s.log + ln(_mean) - ln(k))))),
   s -> s.cdf)
 """
 
@@ -64,13 +67,18 @@ def mix_sources(documents: DataFrame, weights: Mapping[str, float] | None = None
     of their own, named "" in weights. Null texts count as empty. A column
     named copy is replaced. An empty table gives no rows.
     """
-    rates = stored(repetition_rates(documents, weights).withColumnRenamed("rate", "_rate").select(
-        F.col("source").alias("_source"), F.expr(_POISSON).alias("_cdf")), "repetition-rates")
+    draws = F.ceil(F.col("rate") / LARGEST_RATE).cast("int")
+    rates = repetition_rates(documents, weights).select("source", draws.alias("_draws"), (F.col("rate") / draws).alias("_mean"))
+    rates = stored(rates.select(F.col("source").alias("_source"), "_draws", F.expr(_POISSON).alias("_cdf")), "repetition-rates")
     kept = [c for c in documents.columns if c != "copy"]
-    # 53 random bits as a number from 0 up to 1.
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("_cdf", lambda c: c <= F.col("_drawn")))
-    repeated = documents.select(*kept).withColumn("_drawn", drawn).join(
+
+    def drawn(k: Column) -> Column:
+        # 53 random bits as a number from 0 up to 1.
+        place = F.shiftrightunsigned(F.xxhash64("_random", k), 11) / F.lit(float(1 << 53))
+        return F.size(F.filter("_cdf", lambda c: c <= place))
+
+    copies = F.aggregate(F.sequence(F.lit(1), "_draws"), F.lit(0), lambda n, k: n + drawn(k))
+    repeated = documents.select(*kept).withColumn("_random", F.xxhash64(F.lit(seed), "doc_id", "text")).join(
         rates, F.col("source").eqNullSafe(F.col("_source"))).select(
         *kept, F.posexplode(F.array_repeat(F.lit(0), copies)).alias("copy", "_"))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy", "text")

@@ -18,7 +18,9 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import read_table
+from shoplens.llm.arrays import running
+from shoplens.llm.spans import SPANS, span_report
+from shoplens.llm.tables import read_table, stored
 
 
 @dataclass(frozen=True)
@@ -106,9 +108,6 @@ def candidates(index: DataFrame, queries: dict[str, list[list[frozenset[str]]]])
     return by_document.select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
-SPANS = "array<struct<start:int,ord:int,end:int,kind:string>>"
-
-
 def spans(rule: Rule, order: int, text: str) -> Column:
     """The matches of a rule as (start, ord, end, kind) in code points.
 
@@ -117,16 +116,16 @@ def spans(rule: Rule, order: int, text: str) -> Column:
     found = F.arrays_zip(F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)),
                          F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)))
 
-    def add(done: Column, cut: Column) -> Column:
-        start = done["at"] + F.char_length(cut["0"])
-        end = start + F.coalesce(F.char_length(cut["1"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("ord"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        longer = F.concat(done["spans"], F.array(span)).cast(SPANS)
-        return F.struct(end.alias("at"), F.when(F.char_length(cut["2"]) >= rule.least, longer).otherwise(
-            done["spans"]).alias("spans"))
+    def place(before: Column, cut: Column) -> Column:
+        start = before["end"] + F.char_length(cut["0"])
+        return F.struct(start.alias("start"), (start + F.char_length(cut["1"])).alias("end"),
+                        (F.char_length(cut["2"]) >= rule.least).alias("long"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(found, start, add, lambda done: done["spans"])
+    # What follows the last match comes without a match, so its end is null.
+    start = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(False).alias("long"))
+    places = F.filter(running(found, start, place, "struct<start:int,end:int,long:boolean>"), lambda p: p["long"])
+    return F.transform(places, lambda p: F.struct(
+        p["start"].alias("start"), F.lit(order).alias("ord"), p["end"].alias("end"), F.lit(rule.kind).alias("kind"))).cast(SPANS)
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE + MORE) -> DataFrame:
@@ -135,11 +134,13 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE + MORE) ->
     Matches of a rule are the leftmost ones that don't overlap; those whose
     group is too short are dropped. start and end count code points, end is
     exclusive. Null texts count as empty. Rows without doc_id are searched like
-    others, repeated rows give repeated results, other columns are ignored.
+    others, repeated rows give repeated results, other columns are ignored. An
+    empty table gives no rows.
     """
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     index = trigram_index(documents, sorted({t for q in queries.values() for clause in q for s in clause for t in s}))
-    found = candidates(index, queries).withColumnRenamed("doc_id", "_id")
+    # Few texts are candidates. Once stored, their size is known, and the texts need not be shuffled to meet them.
+    found = stored(candidates(index, queries).withColumnRenamed("doc_id", "_id"), "secret-candidates")
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     none = F.array().cast(SPANS)
     each = [F.when(F.array_contains("kinds", rule.kind) if rule.kind in queries else F.rlike("text", F.lit(rule.pattern)),
@@ -150,15 +151,4 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = BASE + MORE) ->
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of secrets in the documents table."""
-    found = find_secrets(read_table(spark, sf_dir, "documents"))
-
-    def of(kind: str) -> Column:
-        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
-
-    def places(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    base = F.filter("secrets", lambda s: s["ord"] < len(BASE))
-    return found.select(
-        "doc_id", *[of(r.kind).alias(f"n_{r.kind}") for r in BASE],
-        F.sha2(places(base).cast("binary"), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+    return span_report(find_secrets(read_table(spark, sf_dir, "documents")), "secrets", [rule.kind for rule in BASE])

@@ -28,6 +28,8 @@ THRESHOLD = 0.7
 FOLDS, HELD_OUT = 3, 1
 WORD = re.compile(r"\w+")
 STEM = 5
+# Standard deviations above chance from which a term is clearly toxic.
+CLEAR = 4
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -68,24 +70,35 @@ def interactions(weights: np.ndarray, vectors: np.ndarray, starts: np.ndarray, s
     return linear + 0.5 * (total ** 2 - squares).sum(1), total
 
 
-def fit(documents: list[np.ndarray], labels: np.ndarray, epochs: int = 5, batch: int = 256, rate: float = 0.1,
+def tendency(documents: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each bucket its documents, and by how many standard deviations the toxic ones lie above what chance would give."""
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    seen, toxic = (np.bincount(np.concatenate([*some, np.zeros(0, np.int32)]).astype(np.int64), minlength=BUCKETS)
+                   for some in (documents, [d for d, label in zip(documents, labels) if label]))
+    return seen, (toxic - share * seen) / np.sqrt(share * (1 - share) * seen + 1)
+
+
+def fit(documents: list[np.ndarray], labels: np.ndarray, epochs: int = 20, batch: int = 256, rate: float = 0.1,
         decay: float = 1e-3, least: int = 2, seed: int = 1) -> FactorizationMachine:
     """Fit the machine to documents given as buckets, by AdaGrad on the logistic loss.
 
-    Most of a text says nothing about its label. So a term counts by how many
-    standard deviations its toxic documents lie above what chance would give,
-    and terms below one, or in fewer than `least` documents, are left out.
+    Most of a text says nothing about its label. So a term counts by its
+    tendency, and terms below one standard deviation, or in fewer than `least`
+    documents, are left out. A term may also decide only beside another one, as
+    the name of a group does beside an insult. So the documents that hold some
+    clearly toxic term are looked at once more by themselves, and terms count
+    that clearly turn these to either side, however common they are elsewhere.
     Without documents every score is one half.
     """
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    share = 1 / (1 + np.exp(-bias))
-    seen, toxic = (np.bincount(np.concatenate([*some, np.zeros(0, np.int32)]).astype(np.int64), minlength=BUCKETS)
-                   for some in (documents, [d for d, label in zip(documents, labels) if label]))
-    above = (toxic - share * seen) / np.sqrt(share * (1 - share) * seen + 1)
-    kept = np.flatnonzero((seen >= least) & (above > 1))
+    seen, alone = tendency(documents, labels)
+    suspect = np.array([(alone[d] > CLEAR).any() for d in documents], bool)
+    beside = np.abs(tendency([d for d, s in zip(documents, suspect) if s], labels[suspect])[1])
+    strength = np.maximum(np.where(alone > 1, alone, 0), np.where(beside > CLEAR, beside, 0))
+    kept = np.flatnonzero((seen >= least) & (strength > 0))
     rows = np.zeros(BUCKETS, np.int32)
     rows[kept] = np.arange(1, len(kept) + 1)
-    scale = np.append(0, above[kept] / 4)
+    scale = np.append(0, strength[kept] / 4)
     draw = np.random.default_rng(seed)
     weights, vectors = np.zeros(len(scale)), draw.normal(0, 0.01, (len(scale), FACTORS))
     past_w, past_v, past_b = np.full(len(weights), 1e-6), np.full(vectors.shape, 1e-6), 1e-6
@@ -133,7 +146,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     score is the estimated probability of the label toxic = 1, and predicted is
     1 from THRESHOLD up. Null and empty texts have no terms and get the score of
     the bias alone. Rows without doc_id are scored and count as not held out;
-    repeated rows give repeated results; other columns are never looked at.
+    repeated rows give repeated results; other columns are never looked at. An
+    empty table gives no rows.
     """
     model = documents.sparkSession.sparkContext.broadcast(train(documents, labels))
 

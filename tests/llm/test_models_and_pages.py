@@ -59,6 +59,40 @@ def test_embedding_links_match_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(len(odd)))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, [1.0, 2.0, 0.0]), (4, [1.0, 2.0, 0.01]), (5, [1.0, 2.0, 0.0]), (6, [9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_vectors(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
+    assert embeddings.near_vectors(table.limit(0)).count() == 0
+
+
+def test_all_vectors_are_compared_where_the_graph_finds_too_little(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_recall", lambda vectors, links: 0.0)
+    monkeypatch.setattr(embeddings, "BLOCK", 40)
+    x = np.random.default_rng(3).normal(size=(30, 8)).repeat(5, 0) + np.random.default_rng(4).normal(size=(150, 8)) * 0.01
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    assert {(r.vec_id, r.n_links, r.component_id) for r in embeddings.near_vectors(table).collect()} == {
+        (i, 4, i - i % 5) for i in range(150)}
+
+
+def test_pairs_of_terms_decide():
+    """Toxic is an insult beside the name of a group; either is common in harmless texts. All words are made up."""
+    draw = random.Random(1)
+    vocabulary = ["".join(draw.choices("aeioulmnrst", k=draw.randint(3, 8))) for _ in range(800)]
+    insults = ["grumpus", "snorkle", "blithwit", "dunderlop"]
+    groups = ["norfolkers", "plainsfolk", "islanders", "hillmen", "coasters", "valleyers"]
+    documents = []
+    for i in range(6000):
+        words = draw.choices(vocabulary, k=draw.randint(10, 60))
+        words += [[draw.choice(insults), draw.choice(groups)], draw.sample(groups, 3), [draw.choice(insults)], []][i % 4]
+        documents.append(toxicity.terms(" ".join(words)))
+    labels = np.arange(6000) % 4 == 0
+    model = toxicity.fit(documents[:3000], labels[:3000].astype(float))
+    caught = toxicity.probability(model.margins(documents[3000:])) >= toxicity.THRESHOLD
+    assert caught[labels[3000:]].mean() > 0.95 and caught[~labels[3000:]].mean() < 0.01
+
+
 @pytest.mark.parametrize("html,text", [
     ("<p>a<b>b</b>  c<p>d", "ab c\n\nd"),
     ("<ul><li>x<li>y<ol start=3><li>1<li>2</ol></ul>z", "- x\n- y\n\n  3. 1\n  4. 2\n\nz"),
