@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import analytics, approximate, arrivals, backtest, cleaning, communities, graph, learned, quality, segments
+from shoplens.operators import analytics, approximate, arrivals, backtest, cleaning, communities, graph, learned, quality, rejects, segments
 from shoplens.streaming import jobs as streaming
 from shoplens.plans import incremental, modeling, publish, refresh
 from shoplens.plans.graph_store import GraphStore
@@ -363,6 +363,32 @@ def customer_documents(spark, data_dir):
     return wh.load(spark, "customer_documents")
 
 
+@job
+def product_documents(spark, data_dir):
+    """Store one document per catalog product with its sales and related products, returned as stored."""
+    wh, t = _wh(spark, data_dir, "product_documents"), clean_inputs(spark, data_dir)
+    # Sales and purchase graph both start from the stored rows, so the joins run once.
+    wh.save(modeling.sales_fact(t["customers"], t["orders"], t["items"], t["products"]), "sales_fact")
+    fact = wh.load(spark, "sales_fact")
+    wh.save(graph.purchase_edges(fact), "purchase_edges")
+    documents = modeling.product_documents(t["products"], fact, wh.load(spark, "purchase_edges"))
+    write_documents(documents, wh.path("product_documents"))
+    return spark.read.schema(documents.schema).parquet(wh.path("product_documents"))
+
+
+@job
+def rejected_rows(spark, data_dir):
+    """Store the raw rows that cleaning drops, with the reason, as tables rejected_customers, rejected_orders,
+    rejected_order_items and rejected_products; returns how many rows of each export were kept and rejected."""
+    found = []
+    for dataset, (rejected, _) in rejects.REJECTS.items():
+        raw = read_raw(spark, data_dir, dataset, match_headers=dataset in ("raw_order_items", "raw_products"))
+        table = NamedTable(spark, dataset.replace("raw", "rejected", 1), data_dir)
+        table.replace(rejected(raw))
+        found.append(rejects.outcomes(raw, table.read(), dataset))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 @job
 def document_lines(spark, data_dir):
     """Store the documents, read them back and flatten them to one row per item."""
@@ -598,7 +624,7 @@ def approx_monthly_active_customers(spark, data_dir):
 
 @job
 def approx_similar_customers(spark, data_dir):
-    """Customer pairs with highly similar product sets, found by MinHash banding."""
+    """Customer pairs with highly similar product sets."""
     return approximate.approx_similar_customers(edges_from_raw(spark, data_dir))
 
 

@@ -62,9 +62,9 @@ def keep_one_per_key(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def normalize_customers(raw: DataFrame) -> DataFrame:
+def normalize_customers(raw: DataFrame, *carried: str) -> DataFrame:
     """Row-wise part of customer cleaning: trim text, capitalise country words,
-    lower-case email, parse the date and drop keyless rows."""
+    lower-case email, parse the date and drop keyless rows. Columns named in carried stay as they are."""
     df = trim_strings(raw).withColumns(
         {
             "country": title_words(F.col("country")),
@@ -73,7 +73,7 @@ def normalize_customers(raw: DataFrame) -> DataFrame:
         }
     )
     df = require_keys(df, "customer_id")
-    return df.select("customer_id", "first_name", "last_name", "email", "country", "registration_date")
+    return df.select("customer_id", "first_name", "last_name", "email", "country", "registration_date", *carried)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -81,13 +81,13 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return keep_one_per_key(normalize_customers(raw), "customer_id")
 
 
-def normalize_orders(raw: DataFrame) -> DataFrame:
+def normalize_orders(raw: DataFrame, *carried: str) -> DataFrame:
     """Row-wise part of order cleaning: trim text, lower-case status, drop orders
-    without a customer and parse the order time."""
+    without a customer and parse the order time. Columns named in carried stay as they are."""
     df = trim_strings(raw).withColumn("status", lower_text(F.col("status")))
     df = require_keys(df, "customer_id")
     df = df.withColumn("order_date", parse_timestamp(to_order_time_text(F.col("order_date"))))
-    return df.select("order_id", "customer_id", "status", "total_amount", "order_date")
+    return df.select("order_id", "customer_id", "status", "total_amount", "order_date", *carried)
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import line_amount
+from shoplens.operators.analytics import revenue_by_product
+from shoplens.operators.graph import product_buyer_counts, product_pair_buyers
+from shoplens.operators.ranking import top_k_per_group
 
 FACT_COLUMNS = [
     "order_id", "customer_id", "product_id", "status", "total_amount", "order_date",
@@ -76,3 +79,27 @@ def customer_documents(customers: DataFrame, docs: DataFrame) -> DataFrame:
     return customers.join(spent, "customer_id", "left").select(
         *customers.columns, F.coalesce("orders", F.array()).alias("orders"),
         F.coalesce("total_spent", F.lit(0)).cast("decimal(38,2)").alias("total_spent"))
+
+
+def product_documents(products: DataFrame, fact: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
+    """One document per catalog product: its entries, sales, buyers and the k products that most of its buyers also bought.
+
+    Products that never sold have zeros and no related products. Catalog rows without product_id are left out.
+    """
+    catalog = products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.collect_set(F.struct("product_name", "price")).alias("catalog"))
+    buyers = product_buyer_counts(edges).select(F.col("product").alias("product_id"), F.col("purchases").alias("buyers"))
+    nearest = top_k_per_group(product_pair_buyers(edges), "product1", "frequency", k, "product2")
+    # Negative counts sort the largest first, and equal ones by product.
+    related = nearest.groupBy(F.col("product1").alias("product_id")).agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("frequency")).alias("less"), F.col("product2").alias("other")))).alias("related"))
+    found = catalog.join(revenue_by_product(fact), "product_id", "left").join(buyers, "product_id", "left").join(
+        related, "product_id", "left")
+    none = F.array().cast("array<struct<product_id:bigint,common_buyers:bigint>>")
+    return found.select(
+        "product_id", "catalog",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orders", "units")],
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.coalesce("buyers", F.lit(0)).alias("buyers"),
+        F.coalesce(F.transform("related", lambda r: F.struct(
+            r["other"].alias("product_id"), (-r["less"]).alias("common_buyers"))), none).alias("related"))
