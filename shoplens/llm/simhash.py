@@ -8,6 +8,9 @@ bits, and mask v holds the bits whose c(i) has an odd overlap with v. For any
 `radius` bit positions some v is orthogonal to all their code words, so two
 fingerprints that differ in these positions only agree under mask v: no pair
 within the radius is missed, whichever code words were drawn.
+
+Every table here can have as many rows as there are documents, or more, so all
+joins are merge joins; a broadcast would gather one side in the driver.
 """
 
 from __future__ import annotations
@@ -87,7 +90,7 @@ def near_links(prints: DataFrame, radius: int, block: int = BLOCK) -> DataFrame:
     blocks = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(
         "bucket", F.ceil(F.col("n") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    met = members.join(blocks, "bucket").withColumn("own", own).withColumn(
+    met = members.join(blocks.hint("merge"), "bucket").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
                      "id", "fingerprint")
@@ -115,9 +118,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, radius: int = 4) ->
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     links = near_links(firsts.where(F.col("id").isNotNull()), radius)
     groups = connected_components(links, "a", "b")
-    known = firsts.join(groups, firsts["id"] == groups["vertex"], "left").select(
+    known = firsts.join(groups.hint("merge"), firsts["id"] == groups["vertex"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(known, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(known.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(documents: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:

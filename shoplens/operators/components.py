@@ -6,6 +6,9 @@ neighbours to the smallest vertex it sees; a small-star pass does the same
 with its smaller neighbours. Every rewrite keeps the components as they are and
 shortens paths by about half, so a chain of n vertices needs about log n
 passes, and no pass creates more edges than there were.
+
+All joins are merge joins: both sides grow with the graph, and a broadcast would
+gather one of them in the driver.
 """
 
 from __future__ import annotations
@@ -20,12 +23,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("high").alias("v"), F.col("low").alias("n")).unionByName(
         edges.select(F.col("low").alias("v"), F.col("high").alias("n")))
     smallest = both.groupBy("v").agg(F.min("n").alias("m")).select("v", F.least("v", "m").alias("m"))
-    return both.where(F.col("n") > F.col("v")).join(smallest, "v").select(F.col("n").alias("high"), F.col("m").alias("low")).distinct()
+    return both.where(F.col("n") > F.col("v")).join(smallest.hint("merge"), "v").select(F.col("n").alias("high"), F.col("m").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("m"))
-    moved = edges.join(smallest, "high").where(F.col("low") != F.col("m")).select(F.col("low").alias("high"), F.col("m").alias("low"))
+    moved = edges.join(smallest.hint("merge"), "high").where(F.col("low") != F.col("m")).select(F.col("low").alias("high"), F.col("m").alias("low"))
     return moved.unionByName(smallest.select("high", F.col("m").alias("low"))).distinct()
 
 
