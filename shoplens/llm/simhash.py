@@ -132,7 +132,7 @@ def one_of_each(documents: DataFrame, shingle: int = 4, radius: int = 4) -> Data
     found = near_duplicates(documents, shingle, radius)
     dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
     nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (documents.join(dropped, "doc_id", "left_anti").withColumn("_nameless", nameless)
+    return (documents.join(dropped.hint("merge"), "doc_id", "left_anti").withColumn("_nameless", nameless)
             .dropDuplicates(["doc_id", "_nameless"]).select(*documents.columns))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.llm.simhash import near_duplicates, near_links
+from shoplens.llm.simhash import near_duplicates, near_links, one_of_each
 
 
 @pytest.fixture()
@@ -24,3 +24,9 @@ def test_near_duplicates_are_found_without_broadcasts(spark, documents):
     links, plan = joins(near_links(spark.createDataFrame([(1, 0), (2, 1), (3, -1)], "id long, fingerprint long"), 4))
     assert [tuple(r) for r in links] == [(2, 1)]
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_copies_are_dropped_without_broadcasts(documents):
+    rows, plan = joins(one_of_each(documents))
+    assert sorted(r["doc_id"] for r in rows) == list(range(0, 40, 2))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
