@@ -7,9 +7,9 @@ by (label, id).
 Two kinds of counts multiply the edges with a table that shares their products
 or customers, and one hub vertex takes part in most of the work:
 
-- Products are few and customers many, so pairs of products are summed up where
-  they are formed and then by pair. The products of one customer are dealt into
-  blocks, and each pair of blocks is a join key of its own.
+- Pairs of products are counted where the rarer product of each pair is. A
+  customer's products travel there as lists, which take a fraction of the space
+  of rows for single pairs.
 - Pairs of customers, and scores of customers for products, hardly repeat. The
   result is cut into tiles, each task gets the rows that its tile needs and
   finishes it alone, so these many rows never travel. A hub's work is spread
@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.components import connected_components
@@ -86,29 +86,42 @@ def numbers(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(*[F.lit(x).cast("int") for x in (first, last)]))
 
 
-def shared_neighbor_counts(edges: DataFrame, via: str, member: str, first: str, second: str, count: str,
-                           block: int = BLOCK_MEMBERS) -> DataFrame:
-    """For every ordered pair of different members, the number of shared `via` neighbours.
+def neighbor_pairs(edges: DataFrame, via: str, member: str, block: int = BLOCK_MEMBERS) -> DataFrame:
+    """(a, b, a_degree, b_degree, shared) of every unordered pair of members with shared `via` neighbours.
 
-    Pairs with no shared neighbour give no row. The members of each `via` vertex
-    are dealt into blocks of about `block`, and every two blocks meet under a key
-    of their own, so a hub is spread over many tasks. Each unordered pair is
-    formed once, counted before and after a shuffle on the pair, and mirrored.
+    Of each pair, a has fewer neighbours, or as many and the smaller id. The
+    members of a `via` vertex travel as one list for each member a, not as one
+    row for each pair, and a popular member is b in most of its pairs, so no
+    task has to count a hub's pairs alone. Lists of more than `block` members
+    are cut, and every two pieces meet in a row of their own.
     """
-    members = edges.groupBy(via).agg(F.count("*").alias("_n"))
-    blocks = members.select(via, F.ceil(F.col("_n") / block).cast("int").alias("_blocks"))
+    degree = edges.groupBy(member).agg(F.count("*").cast("int").alias("_d"))
+    place = F.row_number().over(Window.partitionBy(via).orderBy("_d", member))
+    lists = edges.where(F.col(via).isNotNull()).join(degree, member).withColumn("_i", F.floor((place - 1) / block)).groupBy(
+        F.col(via).alias("_via"), "_i").agg(F.sort_array(F.collect_list(F.struct("_d", F.col(member).alias("_m")))).alias("_l"))
+    lists = lists.select("_via", "_i", F.col("_l._m").alias("_m"), F.col("_l._d").alias("_d"))
+    sizes = edges.groupBy(via).agg(F.count("*").alias("_n"))
     # Edges are few bytes but many pairs, so the number of tasks goes by the pairs.
-    tasks = tiles_for(edges.sparkSession, members.agg(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0)
-    dealt = edges.join(blocks, via).select(
-        F.col(via).alias("_via"), F.col(member).alias("_m"), "_blocks",
-        F.pmod(F.xxhash64(member), "_blocks").cast("int").alias("_own"))
-    a = dealt.select("_via", F.col("_m").alias("_a"), F.col("_own").alias("_i"), numbers(F.col("_own"), F.col("_blocks") - 1).alias("_j"))
-    b = dealt.select("_via", F.col("_m").alias("_b"), numbers(0, F.col("_own")).alias("_i"), F.col("_own").alias("_j"))
-    a, b = (side.repartition(tasks, "_via", "_i", "_j") for side in (a, b))
-    pairs = a.join(b.hint("shuffle_hash"), ["_via", "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b")))
-    counts = pairs.groupBy(F.least("_a", "_b").alias(first), F.greatest("_a", "_b").alias(second)).agg(
-        F.count("*").alias(count))
-    return mirror_pairs(counts, first, second)
+    tasks = tiles_for(edges.sparkSession, sizes.agg(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0)
+    later = lists.where("_i > 0").select("_via", F.col("_i").alias("_j"), F.col("_m").alias("_bs"), F.col("_d").alias("_ds"))
+    within = lists.select("*", F.col("_i").alias("_j"), F.lit(None).cast("array<bigint>").alias("_bs"), F.lit(None).cast("array<int>").alias("_ds"))
+    across = lists.join(later, "_via").where(F.col("_i") < F.col("_j"))
+    each = within.unionByName(across).repartition(tasks, "_via", "_i", "_j").select("*", F.posexplode("_m").alias("_at", "a"))
+
+    def partners(others: str, own: str) -> Column:
+        return F.coalesce(others, F.slice(own, F.col("_at") + 2, F.size(own))).alias(others)
+
+    sent = each.select("a", F.get("_d", "_at").alias("a_degree"), partners("_bs", "_m"), partners("_ds", "_d")).where(F.size("_bs") > 0)
+    pairs = sent.repartition(tasks, "a").select("a", "a_degree", "_ds", F.posexplode("_bs").alias("_at", "b")).where(F.col("a") != F.col("b"))
+    return pairs.select("a", "b", "a_degree", F.get("_ds", "_at").alias("b_degree")).groupBy("a", "b").agg(
+        F.any_value("a_degree").alias("a_degree"), F.any_value("b_degree").alias("b_degree"), F.count("*").alias("shared"))
+
+
+def shared_neighbor_counts(edges: DataFrame, via: str, member: str, first: str, second: str, count: str,
+                           block: int = BLOCK_MEMBERS) -> DataFrame:
+    """For every ordered pair of different members, the number of shared `via` neighbours; none gives no row."""
+    pairs = neighbor_pairs(edges, via, member, block)
+    return mirror_pairs(pairs.select(F.col("a").alias(first), F.col("b").alias(second), F.col("shared").alias(count)), first, second)
 
 
 def product_pair_buyers(edges: DataFrame) -> DataFrame:

@@ -95,3 +95,15 @@ def test_no_edges_give_no_pairs(spark, edges):
     none = edges.where("false")
     assert not graph.customer_pair_counts(none).count()
     assert not graph.customer_recommendations(none).count()
+
+
+def test_products_of_a_customer_travel_as_lists(spark):
+    edges = spark.createDataFrame([(1, p) for p in range(9)] + [(2, 0), (2, 1)], "customer_id long, product_id long")
+    found = {(r["a"], r["b"]): (r["a_degree"], r["b_degree"], r["shared"])
+             for r in graph.neighbor_pairs(edges, "customer_id", "product_id", block=4).collect()}
+    assert len(found) == 36 and found[0, 1] == (2, 2, 2) and found[8, 0] == (1, 2, 1)
+    for pairs in (graph.product_pair_buyers(edges),):
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        counted = plan[:plan.index("Exchange")]
+        # Pairs are formed after the last shuffle, and nothing is joined to them.
+        assert "posexplode(_bs" in counted and "Join" not in counted
