@@ -102,7 +102,7 @@ def test_products_of_a_customer_travel_as_lists(spark):
     found = {(r["a"], r["b"]): (r["a_degree"], r["b_degree"], r["shared"])
              for r in graph.neighbor_pairs(edges, "customer_id", "product_id", block=4).collect()}
     assert len(found) == 36 and found[0, 1] == (2, 2, 2) and found[8, 0] == (1, 2, 1)
-    for pairs in (graph.product_pair_buyers(edges), graph.product_affinity_lift(edges)):
+    for pairs in (graph.product_pair_buyers(edges), graph.product_affinity_lift(edges), graph.recommendation_scores(edges)):
         plan = pairs._jdf.queryExecution().executedPlan().toString()
         counted = plan[:plan.index("Exchange")]
         # Pairs are formed after the last shuffle, and nothing is joined to them.
