@@ -19,6 +19,7 @@ or customers, and one hub vertex takes part in most of the work:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -138,9 +139,26 @@ def product_affinity_lift(edges: DataFrame) -> DataFrame:
     return mirror_pairs(pairs, "product1", "product2")
 
 
-def bought_together(edges: DataFrame, k: int = 10) -> DataFrame:
-    """The k ordered product pairs with the most common buyers."""
-    return top_k(product_pair_buyers(edges), "frequency", k, "product1", "product2")
+def top_product_pairs(edges: DataFrame, pairs: Callable[[DataFrame], DataFrame], metric: str, k: int, ties: list[str],
+                      most: Callable[[Column], Column], popular: int = 1_000) -> DataFrame:
+    """The k best rows of pairs(edges) by a metric that a product's number of buyers bounds by most(buyers).
+
+    The k-th best pair among the most popular products tells how many buyers a
+    product needs to be in the result; all others are left out before pairs are formed.
+    """
+    def best(of: DataFrame) -> DataFrame:
+        bought = edges.join(of.select(F.col("product").alias("product_id")), "product_id", "left_semi").checkpoint()
+        return top_k(pairs(bought), metric, k, *ties)
+
+    checkpoint_dir(edges.sparkSession)
+    buyers = product_buyer_counts(edges).checkpoint()
+    found, least = best(top_k(buyers, "purchases", popular, "product")).agg(F.count("*"), F.min(metric)).first()
+    return best(buyers.where(most(F.col("purchases")) >= (least if found == k else 0)))
+
+
+def bought_together(edges: DataFrame, k: int = 10, popular: int = 1_000) -> DataFrame:
+    """The k ordered product pairs with the most common buyers; a pair has no more of them than either product has buyers."""
+    return top_product_pairs(edges, product_pair_buyers, "frequency", k, ["product1", "product2"], lambda buyers: buyers, popular)
 
 
 def customer_pair_counts(edges: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:

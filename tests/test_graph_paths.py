@@ -50,6 +50,18 @@ def test_most_similar_customers(edges, widest):
         "customer1", "customer2", "common_products").collect()] == expected
 
 
+def test_products_with_too_few_buyers_form_no_pairs(edges):
+    paired = []
+
+    def pairs(of):
+        paired.append({r.product_id for r in of.select("product_id").distinct().collect()})
+        return graph.product_pair_buyers(of)
+
+    found = graph.top_product_pairs(edges, pairs, "frequency", 2, ["product1", "product2"], lambda buyers: buyers)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 14), (2, 1, 14)]
+    assert paired[-1] == {1, 2}
+
+
 @pytest.mark.parametrize("owned", [True, False])
 def test_best_products_are_the_same_from_any_head(spark, owned):
     draw = random.Random(6)
