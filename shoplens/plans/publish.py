@@ -37,11 +37,12 @@ def publish_stores(spark: SparkSession, clean: list[DataFrame], documents: Keyed
         documents.write_version(spark, 0, upserts=loaded_documents)
     graph.initialize_if_absent(spark, loaded_edges)
     joined = Observation("sales")
-    # Both stores are made from the sales rows, so these are joined once.
-    scratch.save(modeling.sales_fact(*clean).observe(joined, F.count("*").alias("rows")), "sales_fact")
+    # Both stores are made from the sales rows, so these are joined once, with the columns that the stores hold.
+    sales = modeling.sales_fact(*clean).select(*modeling.ORDER_COLUMNS, *modeling.CUSTOMER_COLUMNS, *modeling.ITEM_COLUMNS)
+    scratch.save(sales.observe(joined, F.count("*").alias("rows")), "sales_fact")
     log.info("publish_stores: %d joined sales rows", joined.get["rows"])
     fact = scratch.load(spark, "sales_fact")
     refresh_documents(spark, documents, fact)
     graph.merge(spark, purchase_edges(fact))
-    return changes("order_documents", documents.current(spark), loaded_documents, ["order_id"]).unionByName(
+    return changes("order_documents", documents.current(spark, columns=["order_id"]), loaded_documents, ["order_id"]).unionByName(
         changes("purchase_graph", graph.edges(spark), loaded_edges, ["customer_id", "product_id"]))

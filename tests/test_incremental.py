@@ -27,6 +27,17 @@ def test_keyed_table_versions(spark, scratch):
     assert t.next_version(spark) == 2
 
 
+def test_single_version_is_read_in_place(spark, scratch):
+    t = KeyedTable(scratch + "/one", "k", spark.createDataFrame([], "k bigint, v string, w string").schema)
+    t.write_version(spark, 0, upserts=spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "k bigint, v string, w string"))
+    found = t.current(spark)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, "a", "x"), (2, "b", "y")]
+    t.write_version(spark, 1, deleted_keys=spark.createDataFrame([(2,)], "k bigint"))
+    assert [tuple(r) for r in t.current(spark, columns=["k"]).collect()] == [(1,)]
+    assert sorted(map(tuple, t.current(spark, before=1, columns=["w", "k"]).collect())) == [("x", 1), ("y", 2)]
+
+
 def test_upserts_in_batches_match_one_clean(spark, small_dir, scratch):
     raw = read_raw(spark, small_dir, "raw_orders")
     table = NamedTable(spark, "upserted_orders", scratch)
