@@ -166,6 +166,9 @@ def order_documents_stream(sales: DataFrame, collection: KeyedTable, checkpoint:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         fresh = modeling.order_documents(batch)
+        if not any(version < batch_id for version in collection.stored_versions(spark)):
+            collection.write_version(spark, batch_id, upserts=fresh)
+            return
         stored = collection.current(spark, before=batch_id).join(fresh.select("order_id"), "order_id", "left_semi")
         merged = fresh.alias("n").join(stored.alias("o"), "order_id", "left").select(
             "order_id",

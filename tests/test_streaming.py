@@ -104,3 +104,15 @@ def test_sales_and_aggregate_streams_equal_batch_results(spark, inputs, scratch)
     expected = graph.purchase_edges(batch_fact).unionByName(loaded).distinct()
     assert_same_rows(rows_of_spark(store.edges(spark)), rows_of_spark(expected))
     assert_same_rows(rows_of_spark(store.vertices(spark)), rows_of_spark(graph.vertices(expected)))
+
+
+def test_first_batch_of_documents_is_stored_without_reading_any(spark, inputs, scratch, monkeypatch):
+    staging = arrive(spark, inputs["raw_items"], scratch + "/one", 1)
+    sales = streaming.sales_stream(stream_of(spark, staging, "raw_order_items"), inputs["customers"], inputs["orders"], inputs["products"])
+    collection, read = streaming.document_collection(scratch + "/first"), []
+    current = collection.current
+    monkeypatch.setattr(collection, "current", lambda *args, **kwargs: read.append(args) or current(*args, **kwargs))
+    streaming.order_documents_stream(sales, collection, scratch + "/ck_first").awaitTermination()
+    assert not read
+    batch = modeling.sales_fact(inputs["customers"], inputs["orders"], cleaning.clean_order_items(inputs["raw_items"]), inputs["products"])
+    assert current(spark).count() == batch.select("order_id").distinct().count() > 0
