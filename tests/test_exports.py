@@ -84,3 +84,9 @@ def test_half_seeded_graph_is_seeded_again(spark, scratch):
 def test_a_null_status_has_no_spelling(spark):
     rows = spark.createDataFrame([(None,), (None,), ("Paid ",), ("paid",), ("paid",)], "status string")
     assert sorted(map(str, rows_of_spark(status_values(rows)))) == sorted(map(str, [(None, 0, 2), ("paid", 2, 3)]))
+
+
+def test_product_documents_store_only_what_they_are_made_from(spark, small_dir):
+    assert jobs.product_documents(spark, small_dir).count() > 0
+    stored = spark.read.parquet(store_root(spark, small_dir, "product_documents") + "/sales_fact")
+    assert stored.columns == ["order_id", "customer_id", "product_id", "quantity", "revenue"]
