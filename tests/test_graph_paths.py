@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import graph
 from shoplens.operators.backtest import recommendation_backtest
@@ -88,6 +89,15 @@ def test_best_products_are_the_same_from_any_head(spark, owned):
         assert sorted(map(tuple, graph.best_reached(edges, 4, owned=owned, head=head).collect())) == expected
 
 
+def test_scores_of_popular_products_need_only_their_own_pairs(edges):
+    head = graph.top_products(edges, 3).select(F.col("product").alias("product_id"))
+    pairs = graph.pairs_with(edges, edges, head)
+    popular = {r.product_id for r in head.collect()}
+    assert {r.product2 for r in pairs.collect()} == popular
+    expected = {tuple(r) for r in graph.customer_path_scores(edges).collect() if r.product_id in popular}
+    assert {tuple(r) for r in graph.head_path_scores(edges, pairs, head).collect()} == expected
+
+
 def test_backtest_by_hand(spark):
     # Customer 1 owns a; customers 2 and 3 own a and b, 3 also c; 4 owns d alone. Ids: a=1, b=2, c=3, d=4.
     early, late = datetime(2024, 5, 1), datetime(2025, 1, 1)
