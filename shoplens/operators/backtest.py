@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.graph import best_reached, product_buyer_counts, purchase_edges
+from shoplens.operators.graph import best_reached, purchase_edges, top_products
 from shoplens.session import checkpoint_dir
 
 
@@ -15,10 +15,10 @@ def popular_unbought(edges: DataFrame, asking: DataFrame, k: int) -> DataFrame:
     A customer with n products finds k others among the first n + k of the
     ranking, so each needs only the places of their own products in it.
     """
-    # One row for each product of the catalog.
+    most = asking.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
     place = F.row_number().over(Window.orderBy(F.col("purchases").desc(), "product"))
-    places = product_buyer_counts(edges).select(F.col("product").alias("product_id"), place.alias("place")).checkpoint()
-    owned = asking.join(places, "product_id").groupBy("customer_id").agg(F.collect_set("place").alias("owned"))
+    places = top_products(edges, most + k).select(F.col("product").alias("product_id"), place.alias("place")).checkpoint()
+    owned = asking.join(places, "product_id", "left").groupBy("customer_id").agg(F.collect_set("place").alias("owned"))
     free = F.slice(F.array_except(F.sequence(F.lit(1), F.size("owned") + k), "owned"), 1, k)
     return owned.select("customer_id", F.posexplode(free).alias("position", "place")).join(places, "place").select(
         "customer_id", (F.col("position") + 1).alias("position"), "product_id")

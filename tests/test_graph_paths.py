@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,41 @@ def test_scores_of_popular_products_need_only_their_own_pairs(edges):
     assert {tuple(r) for r in graph.head_path_scores(edges, pairs, head).collect()} == expected
 
 
+def test_best_scores_of_popular_products_leave_one_row_for_each_place(edges):
+    head = graph.top_products(edges, 3).select(F.col("product").alias("product_id"))
+    popular, bought = {r.product_id for r in head.collect()}, {tuple(r) for r in edges.collect()}
+    scores = [tuple(r) for r in graph.customer_path_scores(edges).collect() if r.product_id in popular]
+    for owned in (True, False):
+        expected = {}
+        for c, p, n in sorted(scores, key=lambda r: (-r[2], r[1])):
+            if owned or (c, p) not in bought:
+                expected.setdefault(c, []).append((c, p, n))
+        found = graph.head_path_scores(edges, graph.pairs_with(edges, edges, head), head, 2, owned)
+        assert sorted(map(tuple, found.collect())) == sorted(r for rows in expected.values() for r in rows[:2])
+
+
+def test_following_every_path_gives_the_same_scores(edges):
+    asking = edges.where("customer_id % 2 = 0")
+    scores = {tuple(r) for r in graph.customer_path_scores(edges).collect() if r.customer_id % 2 == 0}
+    for least in (1, 14):
+        found = graph.followed_path_scores(edges, asking.withColumn("least", F.lit(least)))
+        assert {tuple(r) for r in found.collect()} == {r for r in scores if r[2] >= least}
+
+
+def test_customers_of_rare_products_need_no_larger_head(spark, monkeypatch):
+    # Everybody buys one of ten popular products, but for pairs of customers who share two rare ones.
+    bought = {(c, (c + i) % 10) for c in range(60) for i in range(5)} | {(100 + c, 100 + c // 2 * 2 + i) for c in range(40) for i in (0, 1)}
+    edges = spark.createDataFrame(sorted(bought), "customer_id long, product_id long").checkpoint()
+    monkeypatch.setattr(graph, "customer_path_scores", None)
+    found = {tuple(r) for r in graph.best_reached(edges, 3, head=10, owned=True).collect() if r.customer_id >= 100}
+    assert found == {(100 + c, 100 + c // 2 * 2 + i, 1) for c in range(40) for i in (0, 1)}
+
+
+def test_batches_keep_groups_whole():
+    batches = [pa.record_batch([pa.array(v, pa.int64())], ["k"]) for v in ([1, 1, 2], [2], [], [2, 3], [3])]
+    assert [b.column(0).to_pylist() for b in graph.whole_groups(batches)] == [[1, 1], [2, 2, 2], [3, 3]]
+
+
 def test_backtest_by_hand(spark):
     # Customer 1 owns a; customers 2 and 3 own a and b, 3 also c; 4 owns d alone. Ids: a=1, b=2, c=3, d=4.
     early, late = datetime(2024, 5, 1), datetime(2025, 1, 1)
